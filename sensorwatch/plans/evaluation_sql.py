@@ -7,15 +7,20 @@ single-machine statement of each metric.
 from sensorwatch.plans.features_sql import LABELED_CTE
 
 
-def _scored(group: str) -> str:
-    g = f"{group}, " if group else ""
-    part = f"PARTITION BY {group} " if group else ""
-    join = f"USING ({group})" if group else "ON true"
-    return f"""{LABELED_CTE},
+# Labeled rows with the stand-in score.
+STAND_IN_SCORED_CTE = LABELED_CTE + """,
 scored AS (
   SELECT reading_id, turbine_id, site_code, "timestamp", anomaly AS label,
          CAST(floor((theoretical_power_curve_kwh - power_rolling_mean_1h) / 10.0) AS DOUBLE) AS score
-  FROM labeled),
+  FROM labeled)"""
+
+
+def _scored(group: str, scored_cte: str = STAND_IN_SCORED_CTE) -> str:
+    """CTEs from a ``scored`` relation (reading_id, turbine_id, site_code, timestamp, label, score) to the metrics."""
+    g = f"{group}, " if group else ""
+    part = f"PARTITION BY {group} " if group else ""
+    join = f"USING ({group})" if group else "ON true"
+    return f"""{scored_cte},
 pts AS (
   SELECT {g}score AS threshold, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
   FROM scored GROUP BY {g}score),
@@ -115,3 +120,10 @@ UNION ALL
 SELECT 'close_trailing', n_segments_ct, {_f1('tp_ct', 'fp_ct', 'fn_ct')}, latency_ct FROM pa, lat
 UNION ALL
 SELECT 'inclusive', n_segments, {_f1('tp_at', 'fp_at', 'fn_at')}, latency_at FROM pa, lat"""
+
+
+def scored_report_sql(scored_cte: str, recursive: bool = False) -> str:
+    """The pooled six-metric report over a ``scored`` relation defined by ``scored_cte``."""
+    return f"""WITH {"RECURSIVE " if recursive else ""}{_scored('', scored_cte)}
+SELECT pr_auc, roc_auc, best_f1, best_threshold, {_f1('tp', 'fp', 'fn')} AS point_adjusted_f1,
+  avg_detection_latency_steps FROM ranked, pa, lat"""
