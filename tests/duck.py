@@ -29,6 +29,8 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys, tol:
     e = expected.sort_values(keys).reset_index(drop=True)
     for c in a.columns:
         x, y = a[c], e[c]
+        if x.dtype.kind == "M" or y.dtype.kind == "M":
+            x, y = pd.to_datetime(x).astype(str), pd.to_datetime(y).astype(str)
         if x.dtype.kind in "fc" or y.dtype.kind in "fc":
             xf = pd.to_numeric(x, errors="coerce").astype(float).to_numpy()
             yf = pd.to_numeric(y, errors="coerce").astype(float).to_numpy()
