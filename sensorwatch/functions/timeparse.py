@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 # Two-digit day, two-digit month, four-digit year, two-digit hour and minute, nothing else.
 LOGGER_TIME_PATTERN = r"^[0-9]{2} [0-9]{2} [0-9]{4} [0-9]{2}:[0-9]{2}$"
-# The same shape with every ASCII digit written as 0, for a cheap structural check.
-_LOGGER_TIME_SHAPE = "00 00 0000 00:00"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
@@ -24,23 +22,18 @@ def _c(col) -> Column:
 
 def logger_time_shape_ok(text) -> Column:
     """True when the text has exactly the ``dd MM yyyy HH:mm`` shape (ASCII digits, single separators)."""
-    return F.translate(_c(text), "0123456789", "0000000000") == F.lit(_LOGGER_TIME_SHAPE)
+    return _c(text).rlike(LOGGER_TIME_PATTERN)
 
 
 def parse_logger_time(text) -> Column:
     """UTC timestamp of ``dd MM yyyy HH:mm`` text; NULL for anything else or an impossible date.
 
-    The calendar date is validated by ``try_make_timestamp_ntz``; the instant is then
-    built from epoch microseconds, so the session time zone plays no part.
+    The text must have exactly the expected shape; it is then parsed with an explicit
+    UTC offset, so the session time zone plays no part.
     """
     t = _c(text)
-    year, month, day, hour, minute = [
-        F.substring(t, start, length).try_cast("int") for start, length in ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2))
-    ]
-    date = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
-    seconds = F.unix_date(date).cast("long") * F.lit(86_400) + hour * F.lit(3_600) + minute * F.lit(60)
-    valid = logger_time_shape_ok(t) & (hour < 24) & (minute < 60)
-    return F.when(valid, F.timestamp_seconds(seconds))
+    parsed = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit("dd MM yyyy HH:mm Z"))
+    return F.when(logger_time_shape_ok(t), parsed)
 
 
 def utc_day_number(ts) -> Column:

@@ -20,6 +20,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,11 +165,16 @@ class Evaluation:
     @cached_property
     def base(self) -> DataFrame:
         cols = list(dict.fromkeys([*self.group_cols, *self.series_keys, self.time_col, *self.tiebreak, "label", "score"]))
+        # Indexing reads its input twice (bucket totals and ranks); keep the scored rows
+        # for the one eager checkpoint instead of computing them twice.
+        rows = self.rows.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
         indexed = index_series(
-            self.rows.select(*cols), self.series_keys, self.time_col, self.tiebreak,
+            rows, self.series_keys, self.time_col, self.tiebreak,
             totals={"_zeros": F.when(F.col("label") == 1, 0).otherwise(1)},
         )
-        return reliable_checkpoint(indexed)
+        base = reliable_checkpoint(indexed)
+        rows.unpersist()
+        return base
 
     @cached_property
     def curve(self) -> DataFrame:
