@@ -68,3 +68,27 @@ IFOREST_EVALUATION_REPORT_SQL = scored_report_sql(
 scored AS (SELECT reading_id, turbine_id, site_code, "timestamp", anomaly AS label, score FROM forest_scores)""",
     recursive=True,
 )
+
+_FEATURE_ORDER = ", ".join(
+    f"({i}, '{n}')" for i, n in enumerate([
+        "wind_speed_m_s", "lv_activepower_kw", "theoretical_power_curve_kwh", "power_deviation", "capacity_factor",
+        "power_rolling_mean_1h", "power_rolling_std_1h", "power_delta", "hour", "month"])
+)
+
+SCALER_FIT_SQL = f"""WITH {LABELED_CTE},
+long_x AS (
+  UNPIVOT (SELECT reading_id, CAST(wind_speed_m_s AS DOUBLE) AS wind_speed_m_s,
+                  CAST(lv_activepower_kw AS DOUBLE) AS lv_activepower_kw,
+                  CAST(theoretical_power_curve_kwh AS DOUBLE) AS theoretical_power_curve_kwh,
+                  CAST(power_deviation AS DOUBLE) AS power_deviation, CAST(capacity_factor AS DOUBLE) AS capacity_factor,
+                  CAST(power_rolling_mean_1h AS DOUBLE) AS power_rolling_mean_1h,
+                  CAST(power_rolling_std_1h AS DOUBLE) AS power_rolling_std_1h,
+                  CAST(power_delta AS DOUBLE) AS power_delta, CAST(hour AS DOUBLE) AS hour,
+                  CAST(month AS DOUBLE) AS month FROM labeled)
+  ON wind_speed_m_s, lv_activepower_kw, theoretical_power_curve_kwh, power_deviation, capacity_factor,
+     power_rolling_mean_1h, power_rolling_std_1h, power_delta, hour, month
+  INTO NAME feature_name VALUE x),
+names AS (SELECT * FROM (VALUES {_FEATURE_ORDER}) t(feature_index, feature_name))
+SELECT CAST(feature_index AS INTEGER) AS feature_index, feature_name, avg(x) AS mean,
+  CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
+FROM long_x JOIN names USING (feature_name) GROUP BY feature_index, feature_name"""

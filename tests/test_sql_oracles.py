@@ -10,6 +10,8 @@ from sensorwatch.plans import features as fe
 from sensorwatch.plans import features_sql as fe_sql
 from sensorwatch.plans import forest as fo
 from sensorwatch.plans import forest_sql as fo_sql
+from sensorwatch.plans import scoring as sc
+from sensorwatch.plans import scoring_sql as sc_sql
 from tests.duck import assert_frames_match, run_sql
 
 CASES = [
@@ -41,6 +43,9 @@ CASES = [
     (fo.iforest_score, fo_sql.IFOREST_SCORE_SQL, ["reading_id"]),
     (fo.contamination_flag, fo_sql.CONTAMINATION_FLAG_SQL, ["reading_id"]),
     (fo.top_anomalies_per_site, fo_sql.TOP_ANOMALIES_PER_SITE_SQL, ["site_code", "rank"]),
+    (fo.scaler_fit, fo_sql.SCALER_FIT_SQL, ["feature_index"]),
+    (sc.json_records, sc_sql.JSON_RECORDS_SQL, ["request_id", "position"]),
+    (sc.request_quarantine, sc_sql.REQUEST_QUARANTINE_SQL, ["request_id"]),
 ]
 
 
