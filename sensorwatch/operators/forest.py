@@ -57,24 +57,39 @@ class Forest:
     def n_trees(self) -> int:
         return self.feature.shape[0]
 
+    def _flat(self):
+        """Flat node arrays where a leaf's children are the leaf itself (so walks stop there)."""
+        if getattr(self, "_flat_cache", None) is None:
+            n_trees, width = self.feature.shape
+            base = (np.arange(n_trees, dtype=np.int64) * width)[:, None]
+            node = np.arange(width, dtype=np.int64)[None, :]
+            leaf = self.feature < 0
+            left = np.where(leaf, node, np.minimum(2 * node, width - 1)) + base
+            right = np.where(leaf, node, np.minimum(2 * node + 1, width - 1)) + base
+            self._flat_cache = (
+                np.where(leaf, 0, self.feature).ravel(),
+                np.where(leaf, 0.0, self.split).ravel(),
+                left.ravel(),
+                right.ravel(),
+                (self.depth + average_path_length(self.n_rows)).ravel(),
+                base.ravel() + 1,
+            )
+        return self._flat_cache
+
     def mean_path_length(self, z: np.ndarray, chunk: int = 4096) -> np.ndarray:
         """Mean path length over all trees for each row of the standardised matrix ``z``."""
+        feature, split, left, right, leaf_h, roots = self._flat()
+        n_features = z.shape[1]
         out = np.empty(z.shape[0], dtype=np.float64)
-        trees = np.arange(self.n_trees)[None, :]
-        leaf_h = self.depth + average_path_length(self.n_rows)
         for lo in range(0, z.shape[0], chunk):
-            zz = z[lo:lo + chunk]
-            rows = np.arange(zz.shape[0])[:, None]
-            node = np.ones((zz.shape[0], self.n_trees), dtype=np.int64)
+            zz = np.ascontiguousarray(z[lo:lo + chunk], dtype=np.float64)
+            row_base = (np.arange(zz.shape[0], dtype=np.int64) * n_features)[:, None]
+            idx = np.broadcast_to(roots[None, :], (zz.shape[0], roots.size)).copy()
+            flat_z = zz.ravel()
             for _ in range(self.max_depth):
-                f = self.feature[trees, node]
-                internal = f >= 0
-                if not internal.any():
-                    break
-                v = zz[rows, np.where(internal, f, 0)]
-                go_left = v <= self.split[trees, node]
-                node = np.where(internal, 2 * node + np.where(go_left, 0, 1), node)
-            out[lo:lo + chunk] = leaf_h[trees, node].mean(axis=1)
+                v = flat_z.take(row_base + feature.take(idx))
+                idx = np.where(v <= split.take(idx), left.take(idx), right.take(idx))
+            out[lo:lo + chunk] = leaf_h.take(idx).mean(axis=1)
         return out
 
     def score(self, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
