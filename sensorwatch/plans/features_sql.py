@@ -122,9 +122,12 @@ SELECT reading_id, CAST(hour(ts) AS INTEGER) AS hour, CAST(dayofweek(ts) + 1 AS
 UNPARSED_TIMESTAMPS_SQL = f"""SELECT reading_id, turbine_id, source_file, date_time FROM scada_readings
 WHERE ({_PARSED}) IS NULL"""
 
+def _differs_sql(c: str) -> str:
+    return (f"(coalesce(min({c}) <> max({c}), false) OR (count({c}) > 0 AND count({c}) < count(*)))")
+
+
 TIMESTAMP_TIES_SQL = f"""WITH {SERIES_CTE}
 SELECT turbine_id, "timestamp", count(*) AS n_rows,
-  count(DISTINCT coalesce(CAST(wind_speed_m_s AS VARCHAR), '<null>')) > 1
-  OR count(DISTINCT coalesce(CAST(lv_activepower_kw AS VARCHAR), '<null>')) > 1
-  OR count(DISTINCT coalesce(CAST(theoretical_power_curve_kwh AS VARCHAR), '<null>')) > 1 AS conflicting
+  {_differs_sql("wind_speed_m_s")} OR {_differs_sql("lv_activepower_kw")}
+  OR {_differs_sql("theoretical_power_curve_kwh")} AS conflicting
 FROM series GROUP BY turbine_id, "timestamp" HAVING count(*) >= 2"""

@@ -36,20 +36,24 @@ def series_rows(readings: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _as_key(c: str) -> F.Column:
-    # NULL and NaN each compare equal to themselves once rendered as text.
-    return F.coalesce(F.col(c).cast("string"), F.lit("<null>"))
+def _differs(c: str) -> F.Column:
+    """True when a group holds two different values of ``c``.
+
+    NULL equals NULL and NaN equals NaN: values differ when the minimum and maximum
+    differ (NaN sorts above every number and equals itself) or when NULLs are mixed
+    with values.
+    """
+    x = F.col(c)
+    mixed = (F.count(x) > 0) & (F.count(x) < F.count(F.lit(1)))
+    return F.coalesce(F.min(x) != F.max(x), F.lit(False)) | mixed
 
 
 def timestamp_ties(readings: DataFrame) -> DataFrame:
     """Turbine times held by two or more readings, and whether their measures disagree."""
     rows = series_rows(readings)
-    agg = rows.groupBy("turbine_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.min(_as_key(c)).alias(f"_lo_{i}") for i, c in enumerate(MEASURES)],
-        *[F.max(_as_key(c)).alias(f"_hi_{i}") for i, c in enumerate(MEASURES)],
-    )
     conflicting = F.lit(False)
-    for i in range(len(MEASURES)):
-        conflicting = conflicting | (F.col(f"_lo_{i}") != F.col(f"_hi_{i}"))
-    return agg.filter(F.col("n_rows") >= 2).select("turbine_id", "timestamp", "n_rows", conflicting.alias("conflicting"))
+    for c in MEASURES:
+        conflicting = conflicting | _differs(c)
+    agg = rows.groupBy("turbine_id", "timestamp").agg(
+        F.count(F.lit(1)).alias("n_rows"), conflicting.alias("conflicting"))
+    return agg.filter(F.col("n_rows") >= 2)

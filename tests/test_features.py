@@ -85,3 +85,23 @@ def test_positions_do_not_depend_on_partitioning(spark):
     b = index_series(s.repartition(13), ["turbine_id"], "timestamp", ["reading_id"]).select("reading_id", "_idx")
     assert sorted(a.collect()) == sorted(b.collect())
     assert sorted(r["_idx"] for r in a.collect()) == list(range(400))
+
+
+def test_tie_conflicts_treat_null_and_nan_as_values(spark):
+    from sensorwatch.sources.readings import timestamp_ties
+
+    nan = float("nan")
+    # Made-up readings: pairs of lines for the same turbine and minute.
+    rows = [
+        (1, 1, "01 03 2024 00:00", 5.0, 100.0, 90.0), (2, 1, "01 03 2024 00:00", 5.0, 100.0, 90.0),
+        (3, 1, "01 03 2024 00:10", 5.0, 100.0, 90.0), (4, 1, "01 03 2024 00:10", 5.0, 101.0, 90.0),
+        (5, 1, "01 03 2024 00:20", nan, None, 90.0), (6, 1, "01 03 2024 00:20", nan, None, 90.0),
+        (7, 1, "01 03 2024 00:30", 5.0, None, 0.0), (8, 1, "01 03 2024 00:30", 5.0, 3.0, -0.0),
+        (9, 1, "01 03 2024 00:40", nan, 1.0, 1.0), (10, 1, "01 03 2024 00:40", 2.0, 1.0, 1.0),
+        (11, 1, "bad", 1.0, 1.0, 1.0), (12, 1, "bad", 2.0, 1.0, 1.0),
+    ]
+    df = spark.createDataFrame(rows, "reading_id long, turbine_id long, date_time string, wind_speed_m_s double, "
+                                     "lv_activepower_kw double, theoretical_power_curve_kwh double")
+    got = {r["timestamp"].strftime("%H:%M"): (r["n_rows"], r["conflicting"]) for r in timestamp_ties(df).collect()}
+    assert got == {"00:00": (2, False), "00:10": (2, True), "00:20": (2, False), "00:30": (2, True),
+                   "00:40": (2, True)}
