@@ -105,3 +105,22 @@ def test_tie_conflicts_treat_null_and_nan_as_values(spark):
     got = {r["timestamp"].strftime("%H:%M"): (r["n_rows"], r["conflicting"]) for r in timestamp_ties(df).collect()}
     assert got == {"00:00": (2, False), "00:10": (2, True), "00:20": (2, False), "00:30": (2, True),
                    "00:40": (2, True)}
+
+
+def test_hot_buckets_are_split_and_positions_stay_exact(spark):
+    import datetime as dt
+
+    base = dt.datetime(2024, 1, 7)
+    # Made-up series: one minute repeated 300 times (copies), then ordinary readings.
+    rows = [(1000 + i, 1, base, 1.0) for i in range(300)]
+    rows += [(i, 1, base + dt.timedelta(minutes=10 * i), 2.0) for i in range(1, 200)]
+    rows += [(5000 + i, 2, base + dt.timedelta(minutes=10 * i), 3.0) for i in range(50)]
+    df = spark.createDataFrame(rows, "reading_id long, turbine_id long, timestamp timestamp, v double")
+    got = index_series(df, ["turbine_id"], "timestamp", ["reading_id"], hot_rows=40,
+                       totals={"_s": F.col("v")}).toPandas()
+    w = Window.partitionBy("turbine_id").orderBy("timestamp", "reading_id")
+    want = df.select("reading_id", (F.row_number().over(w) - 1).alias("_idx"),
+                     F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_s")).toPandas()
+    merged = got.merge(want, on="reading_id", suffixes=("", "_plain"))
+    assert len(merged) == len(rows)
+    assert (merged["_idx"] == merged["_idx_plain"]).all() and (merged["_s"] == merged["_s_plain"]).all()
