@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorwatch import constants as K
+from sensorwatch.session import reliable_checkpoint
 
 MAX_FOREST_NODES = 5_000_000
 
@@ -185,21 +186,23 @@ def sample_for_trees(
         pool_n = int(oversample * pool_target)
     per_tree_fraction = min(1.0, oversample * psi / max(pool_n, 1))
 
-    def draw(fraction: float) -> DataFrame:
-        cand = pool.select(key, "features", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"))
+    def draw(source: DataFrame, fraction: float) -> DataFrame:
+        # Rank (tree, key) pairs by hash without copying the feature vectors, then
+        # join the vectors back for the kept rows only.
+        cand = source.select(key, F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"))
         cand = cand.withColumn("_h", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col(key)))
         if fraction < 1.0:
             cand = cand.filter(F.col("_h") < F.lit(_hash_cut(fraction)))
         w = Window.partitionBy("tree_id").orderBy("_h", key)
-        return cand.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= psi).drop("_rn", "_h")
+        kept = cand.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= psi).select("tree_id", key)
+        return reliable_checkpoint(kept.join(source.select(key, "features"), on=key))
 
-    sample = draw(per_tree_fraction)
+    sample = draw(pool, per_tree_fraction)
     if per_tree_fraction < 1.0 or pool is not vectors:
-        short = sample.groupBy("tree_id").count().filter(F.col("count") < psi).limit(1).count()
-        missing_trees = n_trees - sample.select("tree_id").distinct().count()
-        if short or missing_trees:
-            pool = vectors
-            sample = draw(1.0)
+        sizes = sample.groupBy("tree_id").count()
+        full = sizes.filter(F.col("count") == psi).count()
+        if full < n_trees:
+            sample = draw(vectors, 1.0)
     return sample
 
 
