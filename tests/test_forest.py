@@ -1,7 +1,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from sensorwatch.operators.forest import average_path_length, collect_forest, fit_forest, forest_from_nodes
 from sensorwatch.plans.forest import score_with

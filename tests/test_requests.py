@@ -3,10 +3,8 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sensorwatch import constants as K
-from sensorwatch.operators.forest import collect_forest
 from sensorwatch.plans import scoring
 from sensorwatch.sources import requests as Q
 from sensorwatch.sources.models import load_production_forest

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from sensorwatch.functions.timeparse import parse_logger_time, utc_day_of_week, utc_hour, utc_month
 
 
