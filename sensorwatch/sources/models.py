@@ -82,3 +82,26 @@ def load_production_autoencoder(spark: SparkSession, root: str) -> SavedAutoenco
         for r in w.collect()
     }
     return SavedAutoencoder(int(m["model_id"]), int(m["seq_len"] or 48), names, means, scales, weights)
+
+
+def load_fitted_forest(spark: SparkSession, folder: str) -> SavedForest:
+    """A forest written by the fitting jobs: ``detector_model``, ``feature_scalers`` and ``forest_nodes`` in ``folder``."""
+    from sensorwatch.operators.scaling import collect_scaler
+
+    m = spark.read.parquet(f"{folder}/detector_model").first()
+    names, means, scales = collect_scaler(spark.read.parquet(f"{folder}/feature_scalers"))
+    forest = collect_forest(spark.read.parquet(f"{folder}/forest_nodes"), int(m["sample_size"]))
+    return SavedForest(-1, float(m["threshold"]), names, means, scales, forest)
+
+
+def load_fitted_autoencoder(spark: SparkSession, folder: str) -> SavedAutoencoder:
+    """An autoencoder written by the training jobs: ``detector_model``, ``feature_scalers`` and ``autoencoder_weights``."""
+    from sensorwatch.operators.scaling import collect_scaler
+
+    m = spark.read.parquet(f"{folder}/detector_model").first()
+    names, means, scales = collect_scaler(spark.read.parquet(f"{folder}/feature_scalers"))
+    weights = {
+        r["param_name"]: np.asarray(r["values"], dtype=np.float64).reshape([int(d) for d in r["shape"]])
+        for r in spark.read.parquet(f"{folder}/autoencoder_weights").collect()
+    }
+    return SavedAutoencoder(-1, int(m["seq_len"]), names, means, scales, weights)
