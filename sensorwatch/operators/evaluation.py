@@ -185,8 +185,10 @@ class Evaluation:
         return ranking_metrics(self.curve, self.group_cols, self.null_without_both_classes)
 
     @cached_property
-    def _pooled_ranking(self):
-        return self.ranking.first()
+    def _pooled_ranking(self) -> dict:
+        row = self.ranking.first()
+        keys = ("P", "N", "pr_auc", "roc_auc", "best_f1", "best_threshold")
+        return row.asDict() if row is not None else dict.fromkeys(keys)
 
     def with_threshold(self) -> DataFrame:
         """Indexed rows with the group's best threshold attached as ``best_threshold``."""

@@ -63,3 +63,10 @@ def test_bucketed_curve_equals_single_bucket(spark):
     many = E.score_curve(rows, rows_per_bucket=37).toPandas().sort_values("threshold").reset_index(drop=True)
     pd.testing.assert_frame_equal(one[["threshold", "tp", "fp", "P", "N"]], many[["threshold", "tp", "fp", "P", "N"]],
                                   check_dtype=False)
+
+
+def test_empty_input_gives_a_null_report(spark):
+    empty = _rows(spark).limit(0)
+    r = Evaluation(empty).report().collect()
+    assert len(r) == 1 and r[0]["pr_auc"] is None and r[0]["best_threshold"] is None
+    assert r[0]["point_adjusted_f1"] == 0.0 and math.isinf(r[0]["avg_detection_latency_steps"])
