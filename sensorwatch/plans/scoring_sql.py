@@ -47,3 +47,40 @@ status AS (
   LEFT JOIN with_data w ON w.request_id = r.request_id
   LEFT JOIN counts c ON c.request_id = r.request_id)
 SELECT * FROM status WHERE status <> 'sound'"""
+
+_C = "(CASE WHEN {m} > 2 THEN 2 * (ln({m} - 1) + 0.5772156649) - 2.0 * ({m} - 1) / {m} WHEN {m} = 2 THEN 1.0 ELSE 0.0 END)"
+
+# Score and flag of every complete request record under the production forest, one row per
+# (request_id, position): the relational form of the per-request answer arrays.
+REQUEST_RECORD_SCORES_SQL = f"""WITH RECURSIVE {ELEMENTS_CTE},
+complete AS (SELECT request_id, position, e FROM elements WHERE {_COMPLETE}),
+model AS (
+  SELECT model_id, sample_size, threshold FROM detector_models
+  WHERE kind = 'isolation_forest' AND stage = 'production'),
+scaler AS (
+  SELECT DISTINCT s.feature_index, s.feature_name, s.mean, s.scale FROM feature_scalers s JOIN model USING (model_id)),
+nodes AS (
+  SELECT DISTINCT n.tree_id, n.node_id, n.depth, n.feature_index, n.split, n.n_rows
+  FROM forest_nodes n JOIN model USING (model_id)),
+z AS (
+  SELECT c.request_id, c.position, s.feature_index,
+         (CAST(json_extract(c.e, '$.' || s.feature_name) AS DOUBLE) - s.mean) / s.scale AS z
+  FROM complete c, scaler s),
+walk AS (
+  SELECT c.request_id, c.position, t.tree_id, CAST(1 AS BIGINT) AS node_id
+  FROM complete c, (SELECT DISTINCT tree_id FROM nodes) t
+  UNION ALL
+  SELECT w.request_id, w.position, w.tree_id,
+         CASE WHEN z.z <= n.split THEN 2 * w.node_id ELSE 2 * w.node_id + 1 END
+  FROM walk w
+  JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.feature_index IS NOT NULL
+  JOIN z ON z.request_id = w.request_id AND z.position = w.position AND z.feature_index = n.feature_index),
+paths AS (
+  SELECT w.request_id, w.position, avg(n.depth + {_C.format(m="n.n_rows")}) AS h
+  FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.feature_index IS NULL
+  GROUP BY w.request_id, w.position),
+scored AS (
+  SELECT request_id, position, pow(2.0, -h / {_C.format(m="(SELECT sample_size FROM model)")}) AS score FROM paths)
+SELECT request_id, position,
+  CAST(CASE WHEN score > (SELECT threshold FROM model) THEN 1 ELSE 0 END AS INTEGER) AS anomaly, score
+FROM scored"""

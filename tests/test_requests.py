@@ -80,3 +80,21 @@ def test_stream_restarts_without_loss_or_repeats(spark, data_dir, scratch):
     a = sorted((r["request_id"], str(r["anomalies"]), str(r["scores"])) for r in got.collect())
     b = sorted((r["request_id"], str(r["anomalies"]), str(r["scores"])) for r in batch.collect())
     assert a == b
+
+
+def test_answers_match_reference_sql(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from sensorwatch.plans.scoring_sql import REQUEST_RECORD_SCORES_SQL
+    from tests.duck import assert_frames_match, run_sql
+
+    folder = os.path.join(data_dir, "odd")
+    answers = scoring.score_requests(spark, folder)
+    records = answers.select("request_id", F.posexplode(F.arrays_zip("anomalies", "scores")).alias("position", "r"))
+    flat = records.select("request_id", F.col("position").cast("int").alias("position"),
+                          F.col("r.anomalies").alias("anomaly"), F.col("r.scores").alias("score"))
+    actual = flat.filter(F.col("score").isNotNull()).toPandas()
+    expected = run_sql(folder, REQUEST_RECORD_SCORES_SQL)
+    assert_frames_match(actual, expected, ["request_id", "position"], tol=1e-9)
+    status = run_sql(folder, "SELECT count(*) AS n FROM score_requests")
+    assert answers.count() == int(status["n"][0])
