@@ -92,3 +92,18 @@ names AS (SELECT * FROM (VALUES {_FEATURE_ORDER}) t(feature_index, feature_name)
 SELECT CAST(feature_index AS INTEGER) AS feature_index, feature_name, avg(x) AS mean,
   CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
 FROM long_x JOIN names USING (feature_name) GROUP BY feature_index, feature_name"""
+
+_LONG_FEATURES_CTE = SCALER_FIT_SQL[: SCALER_FIT_SQL.index("\nSELECT CAST(feature_index")]
+
+# Every labeled row's model features, one row per (reading, feature position).
+FEATURE_VECTOR_VALUES_SQL = f"""{_LONG_FEATURES_CTE}
+SELECT reading_id, CAST(feature_index AS INTEGER) AS feature_index, x AS value
+FROM long_x JOIN names USING (feature_name)"""
+
+# The same values standardised by the scaler fitted on all labeled rows.
+SCALED_VECTOR_VALUES_SQL = f"""{_LONG_FEATURES_CTE},
+fit AS (SELECT feature_name, avg(x) AS mean,
+               CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
+        FROM long_x GROUP BY feature_name)
+SELECT reading_id, CAST(feature_index AS INTEGER) AS feature_index, (x - mean) / scale AS value
+FROM long_x JOIN names USING (feature_name) JOIN fit USING (feature_name)"""

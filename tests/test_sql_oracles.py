@@ -55,3 +55,17 @@ def test_job_matches_reference_sql(spark, data_dir, job, sql, keys):
     actual = job(spark, folder).toPandas()
     expected = run_sql(folder, sql)
     assert_frames_match(actual, expected, keys)
+
+
+@pytest.mark.parametrize("job,column,sql", [
+    (fo.feature_vectors, "features", fo_sql.FEATURE_VECTOR_VALUES_SQL),
+    (fo.scaler_transform, "scaled", fo_sql.SCALED_VECTOR_VALUES_SQL),
+], ids=["feature_vectors", "scaler_transform"])
+def test_vector_jobs_match_reference_sql(spark, data_dir, job, column, sql):
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(data_dir, "odd")
+    df = job(spark, folder)
+    flat = df.select("reading_id", F.posexplode(column).alias("feature_index", "value")).select(
+        "reading_id", F.col("feature_index").cast("int").alias("feature_index"), "value")
+    assert_frames_match(flat.toPandas(), run_sql(folder, sql), ["reading_id", "feature_index"], tol=1e-9)
