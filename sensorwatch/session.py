@@ -53,11 +53,11 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the session's Python workers (once per context).
+    """Make this package importable by the session's Python workers (once per application).
 
     Executors that have the package installed need nothing; otherwise the package is
     zipped into a fresh folder of its own and added with ``addPyFile``.
@@ -66,8 +66,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    key = id(sc._jsc)
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
@@ -79,4 +78,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     z.write(full, os.path.relpath(full, root))
     sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    _SHIPPED.add(sc.applicationId)
