@@ -143,8 +143,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
     are one group whatever their length; null and empty texts and rows without an id
     stay alone (a null id has a null group).
 
-    Candidates are verified in three turns: the most alike of each document, the next few, and the rest.
-    Pairs that earlier links already join are not aligned again.
+    Candidates are verified in two turns: first the most alike of each document, then the rest, but for
+    pairs that links of the first turn already join.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -159,18 +159,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
     shingles = save(texts.join(of_pairs, "doc_id", "left_semi").mapInArrow(_shingles, "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "shingles")
     links = words.join(copies, "content").where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     joined = None
-    for turn in (1, 4, None):
+    for first in (True, False):
         chosen = left
-        if turn:
+        if first:
             best = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
             left = left.withColumn("rank", F.row_number().over(best))
-            chosen = left.where(F.col("rank") <= turn)
+            chosen = left.where("rank = 1")
         pairs = chosen.join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b").select("a", "b", "left", "right")
         found = save(pairs.mapInArrow(lambda x: _verify(x, similarity), "a bigint, b bigint"), "links")
         links = links.union(found)
         joined = components(links)
-        if turn:
-            left = left.where(F.col("rank") > turn).drop("rank")
+        if first:
+            left = left.where("rank > 1").drop("rank")
             left = left.join(joined.toDF("a", "of_a"), "a", "left").join(joined.toDF("b", "of_b"), "b", "left")
             left = save(left.where("of_a IS NULL OR of_b IS NULL OR of_a <> of_b").select("a", "b", "shared"), "candidates")
             if left.isEmpty():
