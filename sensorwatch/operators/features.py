@@ -47,9 +47,9 @@ def series_features(
         "_copy",
         F.avg(power).over(w.rowsBetween(-short_rows, 0)).alias("power_rolling_mean_1h"),
         F.stddev_samp(power).over(w.rowsBetween(-short_rows, 0)).alias("power_rolling_std_1h"),
+        F.avg(K.WIND).over(w.rowsBetween(-long_rows, 0)).alias("wind_rolling_mean_24h"),
         F.lag(power, 1).over(w).alias("power_lag_1"),
-    )
-    framed = with_long_frame_mean(framed, K.WIND, w, long_rows, "wind_rolling_mean_24h").filter(~F.col("_copy"))
+    ).filter(~F.col("_copy"))
     ts = F.col(time_col)
     out = framed.select(
         *series.columns,
@@ -68,33 +68,6 @@ def series_features(
     return out
 
 
-def with_long_frame_mean(df: DataFrame, x: str, w: Window, preceding: int, out: str) -> DataFrame:
-    """Add the mean of ``x`` over the current and ``preceding`` previous rows of ``w``, in O(1) per row.
-
-    Running sums and counts over the window are differenced ``preceding + 1`` rows apart,
-    so a wide frame costs no more than a narrow one. NULLs are skipped, any NaN in the
-    frame gives NaN and an all-NULL frame gives NULL, as ``avg`` over the frame would.
-    Where the lagged total does not exist the frame starts at the window's first row.
-    """
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    c = F.col(x)
-    value = F.when(c.isNotNull() & ~F.isnan(c), c)
-    running = df.select(
-        "*",
-        F.sum(F.coalesce(value, F.lit(0.0))).over(upto).alias("_lf_s"),
-        F.count(value).over(upto).alias("_lf_c"),
-        F.sum(F.when(F.isnan(c), 1).otherwise(0)).over(upto).alias("_lf_n"),
-    )
-    lag = preceding + 1
-    framed = {k: F.col(f"_lf_{k}") - F.coalesce(F.lag(f"_lf_{k}", lag).over(w), F.lit(0)) for k in "scn"}
-    mean = (
-        F.when(framed["n"] > 0, F.lit(float("nan")))
-        .when(framed["c"] > 0, framed["s"] / framed["c"])
-        .otherwise(F.lit(None).cast("double"))
-    )
-    return running.select(*df.columns, mean.alias(out))
-
-
 def missing(col: str, dtype: str) -> Column:
     """True when a column is NULL, or NaN for floating-point columns."""
     c = F.col(col)

@@ -172,38 +172,20 @@ def _hash_cut(fraction: float) -> int:
     return int(-(2**63) + fraction * 2**64)
 
 
-def sample_for_trees(
-    vectors: DataFrame, key: str, n_rows: int, n_trees: int, sample_size: int, seed: int, oversample: float = 3.0
-) -> DataFrame:
-    """Rows (tree_id, key, features) with each tree's ``min(sample_size, n)`` distinct rows."""
+def sample_for_trees(vectors: DataFrame, key: str, n_rows: int, n_trees: int, sample_size: int, seed: int) -> DataFrame:
+    """Rows (tree_id, key, features) with each tree's ``min(sample_size, n)`` distinct rows.
+
+    Each row draws the trees that it may serve by hash, so only about three times the
+    sample leaves the scan, whatever the size of the table; the least hashes of a tree are kept.
+    """
     psi = min(sample_size, n_rows)
-    pool_target = n_trees * psi
-    pool = vectors
-    pool_n = n_rows
-    if n_rows > oversample * pool_target:
-        fraction = oversample * pool_target / n_rows
-        pool = vectors.filter(F.xxhash64(F.lit(seed), F.col(key)) < F.lit(_hash_cut(fraction)))
-        pool_n = int(oversample * pool_target)
-    per_tree_fraction = min(1.0, oversample * psi / max(pool_n, 1))
-
-    def draw(source: DataFrame, fraction: float) -> DataFrame:
-        # Rank (tree, key) pairs by hash without copying the feature vectors, then
-        # join the vectors back for the kept rows only.
-        cand = source.select(key, F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"))
-        cand = cand.withColumn("_h", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col(key)))
-        if fraction < 1.0:
-            cand = cand.filter(F.col("_h") < F.lit(_hash_cut(fraction)))
-        w = Window.partitionBy("tree_id").orderBy("_h", key)
-        kept = cand.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= psi).select("tree_id", key)
-        return reliable_checkpoint(kept.join(source.select(key, "features"), on=key))
-
-    sample = draw(pool, per_tree_fraction)
-    if per_tree_fraction < 1.0 or pool is not vectors:
-        sizes = sample.groupBy("tree_id").count()
-        full = sizes.filter(F.col("count") == psi).count()
-        if full < n_trees:
-            sample = draw(vectors, 1.0)
-    return sample
+    cut = F.lit(_hash_cut(min(1.0, (3 * psi + 60) / max(n_rows, 1))))
+    rank = lambda tree: F.xxhash64(F.lit(seed), tree, F.col(key))
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: rank(tree) <= cut)
+    drawn = vectors.select(key, F.explode(trees).alias("tree_id")).withColumn("_h", rank(F.col("tree_id")))
+    w = Window.partitionBy("tree_id").orderBy("_h", key)
+    kept = drawn.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= psi).select("tree_id", key)
+    return reliable_checkpoint(kept.join(vectors.select(key, "features"), on=key))
 
 
 def grow_trees(sample: DataFrame, key: str, n_features: int, seed: int, depth_cap: int) -> DataFrame:
@@ -226,6 +208,8 @@ def grow_trees(sample: DataFrame, key: str, n_features: int, seed: int, depth_ca
                 continue
             f = int(rng.choice(varying))
             s = float(rng.uniform(lo[f], hi[f]))
+            if s >= hi[f]:
+                s = float(lo[f])
             left = sub[:, f] <= s
             out.append((tree, node, depth, f, s, len(idx)))
             stack.append((2 * node + 1, depth + 1, idx[~left]))

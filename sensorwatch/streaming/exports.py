@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch.session import new_output_path
 from sensorwatch.sources import exports as X
-from sensorwatch.streaming.scoring import table_stream
+from sensorwatch.streaming.scoring import table_files, table_stream
 
 
 def run_export_stream(
@@ -41,5 +41,5 @@ def run_export_stream(
 def exports_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the export table into typed rows (quarantining failing files); return the rows sink."""
     out = new_output_path(spark, "scada_export_stream")
-    run_export_stream(spark, root, "scada_exports.parquet", out)
+    run_export_stream(spark, *table_files(spark, root, "scada_exports"), out)
     return spark.read.parquet(f"{out}/rows")

@@ -29,6 +29,13 @@ def table_stream(
     return reader.parquet(folder)
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that stream table ``name``, stored as one file or as a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    folder = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    return (path.toString(), "*.parquet") if folder else (root, path.getName())
+
+
 def run_scoring_stream(
     spark: SparkSession,
     folder: str,
@@ -56,5 +63,5 @@ def score_requests_stream(spark: SparkSession, root: str) -> DataFrame:
     """Score the request table as a stream with the production forest; return the sink's contents."""
     model = load_production_forest(spark, root)
     out = new_output_path(spark, "score_requests_stream")
-    run_scoring_stream(spark, root, "score_requests.parquet", f"{out}/responses", f"{out}/_checkpoint", model)
+    run_scoring_stream(spark, *table_files(spark, root, "score_requests"), f"{out}/responses", f"{out}/_checkpoint", model)
     return spark.read.parquet(f"{out}/responses")

@@ -124,3 +124,11 @@ def test_hot_buckets_are_split_and_positions_stay_exact(spark):
     merged = got.merge(want, on="reading_id", suffixes=("", "_plain"))
     assert len(merged) == len(rows)
     assert (merged["_idx"] == merged["_idx_plain"]).all() and (merged["_s"] == merged["_s_plain"]).all()
+
+
+@pytest.mark.parametrize("extreme", [1e17, float("inf")])
+def test_wind_mean_recovers_after_an_extreme_value(spark, extreme):
+    wind = [8.0] * 400
+    wind[3] = extreme
+    f = series_features(_series(spark, [1000] * 400, [1000] * 400, wind)).orderBy("reading_id").toPandas()
+    np.testing.assert_allclose(f["wind_rolling_mean_24h"], [np.mean(wind[max(0, i - 144) : i + 1]) for i in range(400)])

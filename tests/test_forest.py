@@ -86,3 +86,20 @@ def test_kernel_matches_plain_walk(spark):
     df = spark.createDataFrame([tuple(float(v) for v in row) for row in z], "a double, b double, c double")
     via_udf = score_with(df, forest, ["a", "b", "c"], [0.0] * 3, [1.0] * 3).toPandas()["score"].to_numpy()
     np.testing.assert_allclose(np.sort(via_udf), np.sort(fast), rtol=1e-12)
+
+
+def test_neighbouring_values_split_into_two_filled_children(spark):
+    from sensorwatch.operators.forest import fit_forest
+
+    rows = [(1, [1.0]), (2, [float(np.nextafter(1.0, 2.0))])]
+    nodes, _ = fit_forest(spark.createDataFrame(rows, "reading_id bigint, features array<double>"), n_trees=30)
+    assert sorted({(r.node_id, r.n_rows) for r in nodes.collect()}) == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_each_tree_draws_its_full_sample_at_any_size(spark):
+    from sensorwatch.operators.forest import sample_for_trees
+
+    for n in (5, 300, 40_000):
+        vectors = spark.range(n).selectExpr("id AS reading_id", "array(CAST(id AS DOUBLE)) AS features")
+        sizes = sample_for_trees(vectors, "reading_id", n, 20, 100, 42).groupBy("tree_id").agg({"reading_id": "count"}).collect()
+        assert [r[1] for r in sizes] == [min(n, 100)] * 20
