@@ -54,3 +54,17 @@ def test_documents(spark):
     new = {r.doc_id: r.text for r in masked.collect()}
     assert new[1] == "mail to [EMAIL] or call [PHONE] now" and new[2] is None and new[4] == texts[3][1] and new[None] == "ip [IP]"
     assert find_personal_data(docs.limit(0), learn_finder(docs.limit(0))).count() == 0
+
+
+def test_digest_columns(spark, data_dir):
+    import hashlib
+    import os
+
+    from sensorwatch.llm.personal_data import personal_data
+
+    root = os.path.join(data_dir, "sf0.001")
+    texts = dict(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect())
+    for r in personal_data(spark, root).collect():
+        want = plain(texts[r.doc_id] or "")
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in want) for k in ("email", "ip", "card", "phone")]
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in want).encode()).hexdigest()
