@@ -111,14 +111,14 @@ class Chain:
         return x[:, len(self.place) :]
 
 
-def learn_toxicity(labelled: DataFrame, categories: Sequence[str], sample: int = SAMPLE) -> Chain:
-    """Fit a chain on ``doc_id``, ``text`` and a 0/1 column for each category.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample: int = SAMPLE) -> Chain:
+    """Fit a chain on the texts of ``docs`` and a 0/1 column of ``labels`` for each category, joined by ``doc_id``.
 
-    About ``sample`` rows of each combination of labels are gathered and weighted by how many they
-    stand for, so that memory has a fixed bound. Rows with a null text or label are left out.
+    About ``sample`` labels of each combination are drawn before texts are read, and weighted by how many
+    they stand for, so that memory has a fixed bound. Null texts and labels are left out.
     """
-    ship_package(labelled.sparkSession)
-    known = labelled.select("doc_id", "text", *(F.col(c).cast("int") for c in categories)).dropna(subset=["text", *categories])
+    ship_package(docs.sparkSession)
+    known = labels.select(F.col("doc_id").cast("long"), *(F.col(c).cast("int") for c in categories)).dropna()
     sizes = {tuple(r[:-1]): r[-1] for r in known.groupBy(*categories).count().collect()}
     share = F.lit(0)
     for values, n in sizes.items():
@@ -138,7 +138,8 @@ def learn_toxicity(labelled: DataFrame, categories: Sequence[str], sample: int =
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), found], names=[*names, "found"])
 
     names = ["doc_id", *categories]
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(10**6)) < share).withColumn("doc_id", F.col("doc_id").cast("long"))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(10**6)) < share)
+    chosen = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     schema = ", ".join(["doc_id bigint", *(f"`{c}` int" for c in categories), "found binary"])
     rows = sorted(chosen.mapInArrow(read, schema).collect(), key=lambda r: (r.doc_id is None, r.doc_id, r.found))
     labels = np.array([r[1:-1] for r in rows], float).reshape(len(rows), len(categories))
@@ -174,6 +175,6 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each document is of low quality and that it is toxic, and whether it counts as toxic."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    chain = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"), ["low_quality", "toxic"])
+    chain = learn_toxicity(docs, labels, ["low_quality", "toxic"])
     scored = score_toxicity(docs, chain).withColumnRenamed("toxic", "toxicity")
     return scored.withColumn("toxic", F.coalesce(F.col("toxicity") >= 0.5, F.lit(False)))

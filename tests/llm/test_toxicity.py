@@ -15,7 +15,7 @@ def test_held_out_accuracy(spark):
         rng.shuffle(text)
         rows.append((i, " ".join(text), int(rude or threat), int(threat)))
     labelled = spark.createDataFrame(rows[:600] + [(5000, None, 1, 1), (5001, "x", None, 0)], "doc_id bigint, text string, rude int, threat int")
-    chain = learn_toxicity(labelled, ["rude", "threat"])
+    chain = learn_toxicity(labelled.select("doc_id", "text"), labelled.drop("text"), ["rude", "threat"])
     new = spark.createDataFrame(rows[600:] + [(7000, None, 0, 0), (7001, "", 0, 0), (None, "snork " * 9000, 0, 0)], "doc_id bigint, text string, rude int, threat int")
     got = {r.doc_id: r for r in score_toxicity(new, chain).collect()}
     assert sum((got[i].rude > 0.5) == y and (got[i].threat > 0.5) == z for i, _, y, z in rows[600:]) >= 297
