@@ -8,7 +8,6 @@ of language, then labels spans.
 from __future__ import annotations
 
 import re
-import zlib
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -50,10 +49,23 @@ def script(word: str) -> int:
     return _NAMES.index(SCRIPTS[bisect_right(_STARTS, ord(word[0])) - 1][1])
 
 
-def features(word: str) -> list[int]:
-    """Runs of 1 to 4 letters of a word with its ends, as hashed features."""
-    ended = f" {word[:40]} "
-    return [zlib.crc32(ended[i : i + k].encode()) % FEATURES for k in (1, 2, 3, 4) for i in range(len(ended) - k + 1)]
+def letter_runs(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of 1 to 4 UTF-8 bytes of each word with a space at its ends: features, their words, and each word's first run."""
+    data = np.frombuffer(f" {' '.join(words)} ".encode(), np.uint8)
+    space = data == 32
+    word = np.cumsum(space) - 1
+    run = np.zeros(len(data), np.uint32)
+    for k in range(1, 5):
+        n = len(data) - k + 1
+        run = run[:n] * np.uint32(256) + data[k - 1 :]
+        inside = word[:n] < len(words)
+        if k == 1:
+            inside &= ~space
+        for j in range(1, k - 1):
+            inside &= ~space[j : j + n]
+        at = np.flatnonzero(inside)
+        mixed = (run[at] + np.uint32(k)) * np.uint32(0x9E3779B1)
+        yield (mixed >> np.uint32(15)).astype(np.int64), word[at], np.searchsorted(word[at], np.arange(len(words)))
 
 
 class Languages:
@@ -76,24 +88,25 @@ class Languages:
         self.__dict__.update(state)
         self._forget()
 
-    def score(self, word: str) -> np.ndarray:
+    def score(self, words: list[str]) -> np.ndarray:
         """At most 0 for each language, 0 for the likeliest; all 0 if no language has the word's script."""
-        written = self.written[script(word)]
-        if not written.any():
-            return np.zeros(len(self.names), np.float32)
-        own = self.weights[features(word)].sum(axis=0) / 4
-        own = np.where(written, own, -np.inf)
-        return np.maximum(own - own.max(), -MOST)
+        own = sum(np.add.reduceat(self.weights[runs], first) for runs, _, first in letter_runs(words)) / 4
+        written = self.written[[script(w) for w in words]]
+        own = np.where(written, own, -1e9)
+        own = np.maximum(own - own.max(axis=1, keepdims=True), -MOST)
+        return np.where(written.any(axis=1, keepdims=True), own, 0)
 
     def scores(self, words: list[str]) -> np.ndarray:
         if len(self._at) > REMEMBERED:
             self._forget()
         at = self._at
-        for word in set(words).difference(at):
-            if len(at) == len(self._scores):
+        new = list(set(words).difference(at))
+        for i in range(0, len(new), 20_000):
+            part = new[i : i + 20_000]
+            while len(at) + len(part) > len(self._scores):
                 self._scores = np.concatenate((self._scores, np.zeros_like(self._scores)))
-            self._scores[len(at)] = self.score(word)
-            at[word] = len(at)
+            self._scores[len(at) : len(at) + len(part)] = self.score(part)
+            at.update(zip(part, range(len(at), len(at) + len(part))))
         return self._scores[np.fromiter(map(at.__getitem__, words), np.int64, len(words))]
 
 
@@ -129,12 +142,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             words[lang].update(_WORD.findall(text.lower()))
         for lang, own in words.items():
-            n: Counter = Counter()
-            for word, k in own.items():
-                n[-1 - script(word)] += k
-                for f in features(word):
-                    n[f] += k
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), pa.array(n.keys(), pa.int32()), pa.array(n.values(), pa.int64())], names=["lang", "feature", "n"])
+            if not own:
+                continue
+            times = np.fromiter(own.values(), np.int64, len(own))
+            n = sum(np.bincount(runs, times[word], FEATURES) for runs, word, _ in letter_runs(list(own)))
+            found = np.flatnonzero(n)
+            scripts = np.bincount([script(w) for w in own], times)
+            written = np.flatnonzero(scripts)
+            features, counts = np.concatenate((found, -1 - written)), np.concatenate((n[found], scripts[written]))
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(features)), pa.array(features, pa.int32()), pa.array(counts.astype(np.int64))], names=["lang", "feature", "n"])
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> Languages:
