@@ -20,6 +20,7 @@ from sensorwatch.operators.labels import (
     rule_hits,
     sudden_drop_rule,
 )
+from sensorwatch.operators.quantiles import grouped_quantile
 from sensorwatch.session import new_output_path, write_table
 from sensorwatch.sources import readings as R
 from sensorwatch.sources.tables import read_table
@@ -178,3 +179,19 @@ def site_daily_anomaly_rate(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("anomaly") == 1).alias("n_anomalies"))
         .withColumn("anomaly_rate", F.col("n_anomalies") / F.col("n_rows"))
     )
+
+
+def telemetry_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per turbine, what its telemetry lacks: readable times, measures, and slots of the ten-minute cadence."""
+    return R.quality_report(readings(spark, root), read_table(spark, root, "turbines"))
+
+
+def turbine_power_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Median power per turbine model and half metre per second of wind, a stand-in for a missing power curve."""
+    models = read_table(spark, root, "turbines").where("model_code IS NOT NULL").select("turbine_id", "model_code")
+    wind = F.col(K.WIND)
+    # Beyond 2^52 every double is a multiple of 0.5, and twice its value may not fit a bigint.
+    wind_bin = F.when(F.abs(wind) < 2.0**52, F.floor(wind * 2) / 2).otherwise(wind)
+    rows = labeled_rows(spark, root).where(F.abs(wind) < float("inf")).join(models, "turbine_id")
+    curve = grouped_quantile(rows.withColumn("wind_bin", wind_bin), ["model_code", "wind_bin"], K.POWER, 0.5, width=1.0)
+    return curve.withColumnRenamed("quantile", "median_power_kw")

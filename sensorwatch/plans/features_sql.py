@@ -131,3 +131,21 @@ SELECT turbine_id, "timestamp", count(*) AS n_rows,
   {_differs_sql("wind_speed_m_s")} OR {_differs_sql("lv_activepower_kw")}
   OR {_differs_sql("theoretical_power_curve_kwh")} AS conflicting
 FROM series GROUP BY turbine_id, "timestamp" HAVING count(*) >= 2"""
+
+TURBINE_POWER_CURVE_SQL = f"""WITH {LABELED_CTE}
+SELECT model_code, floor(wind_speed_m_s * 2) / 2 AS wind_bin, count(*) AS n_rows, median(lv_activepower_kw) AS median_power_kw
+FROM labeled JOIN turbines USING (turbine_id) WHERE model_code IS NOT NULL AND NOT isinf(wind_speed_m_s) GROUP BY ALL"""
+
+TELEMETRY_QUALITY_REPORT_SQL = f"""WITH r AS (
+  SELECT *, {_PARSED} AS ts, CAST(floor(epoch({_PARSED}) / 600) AS BIGINT) AS slot FROM scada_readings),
+filled AS (SELECT DISTINCT turbine_id, slot FROM r WHERE slot IS NOT NULL),
+gaps AS (SELECT turbine_id, lead(slot) OVER (PARTITION BY turbine_id ORDER BY slot) - slot - 1 AS gap FROM filled),
+holes AS (SELECT turbine_id, sum(gap) AS missing, max(gap) AS longest FROM gaps GROUP BY turbine_id),
+counts AS (
+  SELECT turbine_id, count(*) AS n, count(*) - count(ts) AS unparsed, count(ts) - count(DISTINCT ts) AS repeated,
+    count(*) FILTER (wind_speed_m_s IS NULL OR isnan(wind_speed_m_s) OR lv_activepower_kw IS NULL OR isnan(lv_activepower_kw)
+      OR theoretical_power_curve_kwh IS NULL OR isnan(theoretical_power_curve_kwh)) AS incomplete
+  FROM r GROUP BY turbine_id)
+SELECT turbine_id, coalesce(n, 0) AS n_readings, coalesce(unparsed, 0) AS n_unparsed, coalesce(incomplete, 0) AS n_incomplete,
+  coalesce(repeated, 0) AS n_repeated, CAST(coalesce(missing, 0) AS BIGINT) AS n_missing_slots, coalesce(longest, 0) AS longest_gap_slots
+FROM (SELECT turbine_id FROM turbines UNION SELECT turbine_id FROM r) LEFT JOIN counts USING (turbine_id) LEFT JOIN holes USING (turbine_id)"""

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from sensorwatch import constants as K
+from sensorwatch.functions.timeparse import utc_date
 from sensorwatch.operators.evaluation import Evaluation
 from sensorwatch.operators.forest import Forest, collect_forest, fit_forest, forest_scores
-from sensorwatch.operators.quantiles import approx_quantile_with_count, exact_quantile
+from sensorwatch.operators.quantiles import approx_quantile_with_count, exact_quantile, grouped_quantile
 from sensorwatch.operators.scaling import collect_scaler, feature_vector, fit_scaler, scaled_vector, complete_features
 from sensorwatch.plans.features import labeled_rows
 from sensorwatch.session import new_output_path, reliable_checkpoint, ship_package, write_table
-from sensorwatch.sources.models import SavedForest, load_production_forest
+from sensorwatch.sources.models import SavedForest, load_production_forest, model_scaler, production_model_row
 
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -91,6 +92,32 @@ def top_anomalies_per_site(spark: SparkSession, root: str, k: int = 10) -> DataF
     )
 
 
+def forest_score_by_site_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and 95th-percentile production-forest score per wind farm and UTC day."""
+    s = production_scores(spark, root, extra=("site_code",)).select("site_code", utc_date("timestamp").alias("day"), "score")
+    s = reliable_checkpoint(s)
+    means = s.groupBy("site_code", "day").agg(F.avg("score").alias("mean_score"))
+    p95 = grouped_quantile(s, ["site_code", "day"], "score", 0.95, width=0.001)
+    return p95.join(means, ["site_code", "day"]).select(
+        "site_code", "day", "n_rows", "mean_score", F.col("quantile").alias("p95_score"))
+
+
+def feature_drift_daily(spark: SparkSession, root: str) -> DataFrame:
+    """How far each day's model features lie from the statistics saved with the production forest."""
+    model = production_model_row(spark, root, "isolation_forest")
+    names, means, scales = model_scaler(spark, root, model["model_id"])
+    daily = labeled_rows(spark, root).groupBy(utc_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.array(*(
+            F.struct(F.lit(i).alias("feature_index"), F.lit(name).alias("feature_name"), F.avg(name).alias("mean"),
+                     F.stddev_pop(name).alias("std"), F.lit(mean).alias("base"), F.lit(scale).alias("scale"))
+            for i, (name, mean, scale) in enumerate(zip(names, means, scales))
+        )).alias("features"),
+    )
+    return daily.selectExpr("day", "n_rows", "inline(features)").selectExpr(
+        "day", "feature_index", "feature_name", "n_rows", "mean", "std", "(mean - base) / scale AS mean_shift", "std / scale AS scale_ratio")
+
+
 def iforest_evaluation_report(spark: SparkSession, root: str) -> DataFrame:
     """Time-aware report of the production forest's scores against the rule labels."""
     s = production_scores(spark, root).select(

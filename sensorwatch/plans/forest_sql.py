@@ -107,3 +107,15 @@ fit AS (SELECT feature_name, avg(x) AS mean,
         FROM long_x GROUP BY feature_name)
 SELECT reading_id, CAST(feature_index AS INTEGER) AS feature_index, (x - mean) / scale AS value
 FROM long_x JOIN names USING (feature_name) JOIN fit USING (feature_name)"""
+
+FOREST_SCORE_BY_SITE_DAILY_SQL = f"""WITH RECURSIVE {FOREST_SCORES_CTE}
+SELECT site_code, CAST("timestamp" AS DATE) AS day, count(*) AS n_rows, avg(score) AS mean_score,
+  quantile_cont(score, 0.95) AS p95_score
+FROM forest_scores GROUP BY ALL"""
+
+FEATURE_DRIFT_DAILY_SQL = f"""WITH RECURSIVE {FOREST_SCORES_CTE},
+daily AS (
+  SELECT CAST("timestamp" AS DATE) AS day, feature_name, count(*) AS n_rows, avg(x) AS m, stddev_pop(x) AS std
+  FROM long_x JOIN labeled USING (reading_id) GROUP BY ALL)
+SELECT day, feature_index, feature_name, n_rows, m AS mean, std, (m - mean) / scale AS mean_shift, std / scale AS scale_ratio
+FROM daily JOIN scaler USING (feature_name)"""

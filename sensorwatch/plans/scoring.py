@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.operators.batch_scoring import score_record_arrays
+from sensorwatch.plans.features import labeled_rows
+from sensorwatch.plans.forest import fit_and_save
+from sensorwatch.session import model_path, reliable_checkpoint
 from sensorwatch.sources import requests as Q
-from sensorwatch.sources.models import SavedForest, load_production_forest
+from sensorwatch.sources.models import SavedForest, load_named_forest, load_production_forest
 from sensorwatch.sources.tables import read_table
 
 
@@ -31,3 +36,20 @@ def score_requests(spark: SparkSession, root: str) -> DataFrame:
     """Answer every scoring request with the production forest, loaded once."""
     model = load_production_forest(spark, root)
     return answer_requests(read_table(spark, root, "score_requests"), model)
+
+
+def retrain_and_serve(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Fit the forest on all labeled readings, save it as ``name``, and answer every request with the model of that name.
+
+    A name can be used once; without one, a new name is made up.
+    """
+    name = name or f"isolation_forest-{uuid.uuid4().hex[:12]}"
+    fit_and_save(reliable_checkpoint(labeled_rows(spark, root)), model_path(spark, name))
+    model = load_named_forest(spark, name)
+    answers = answer_requests(read_table(spark, root, "score_requests"), model)
+    return answers.select(
+        "request_id",
+        F.coalesce(F.array_size("scores"), F.lit(0)).alias("n_records"),
+        F.coalesce(F.array_size(F.array_compact("scores")), F.lit(0)).alias("n_scored"),
+        "anomalies", "scores", F.lit(model.threshold).alias("threshold"),
+    )

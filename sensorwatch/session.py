@@ -41,6 +41,13 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def model_path(spark: SparkSession, name: str) -> str:
+    """Folder of the fitted model that a caller saved as ``name``."""
+    if not name or "/" in name or name.startswith("."):
+        raise ValueError(f"not a model name: {name!r}")
+    return f"{output_root(spark)}/models/{name}"
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (which must not exist) and return the table read back."""
     df.write.mode("errorifexists").parquet(path)

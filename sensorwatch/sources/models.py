@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.operators.forest import Forest, collect_forest
+from sensorwatch.session import model_path
 from sensorwatch.sources.tables import read_table
 
 MAX_WEIGHT_VALUES = 50_000_000
@@ -94,6 +96,16 @@ def load_fitted_forest(spark: SparkSession, folder: str) -> SavedForest:
     return SavedForest(-1, float(m["threshold"]), names, means, scales, forest)
 
 
+def load_named_forest(spark: SparkSession, name: str) -> SavedForest:
+    """The fitted forest saved as ``name``; a KeyError tells that there is none."""
+    try:
+        return load_fitted_forest(spark, model_path(spark, name))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise KeyError(f"no fitted forest is saved as {name!r}") from e
+
+
 def load_fitted_autoencoder(spark: SparkSession, folder: str) -> SavedAutoencoder:
     """An autoencoder written by the training jobs: ``detector_model``, ``feature_scalers`` and ``autoencoder_weights``."""
     from sensorwatch.operators.scaling import collect_scaler

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorwatch import constants as K
@@ -57,3 +57,28 @@ def timestamp_ties(readings: DataFrame) -> DataFrame:
     agg = rows.groupBy("turbine_id", "timestamp").agg(
         F.count(F.lit(1)).alias("n_rows"), conflicting.alias("conflicting"))
     return agg.filter(F.col("n_rows") >= 2)
+
+
+def quality_report(readings: DataFrame, turbines: DataFrame) -> DataFrame:
+    """Per turbine: unreadable times, missing measures, repeated times and holes in the ten-minute cadence.
+
+    Turbines without readings get zeros. A turbine's slots are bounded by the calendar, not by its readings.
+    """
+    incomplete = F.lit(False)
+    for c in MEASURES:
+        incomplete = incomplete | F.col(c).isNull() | F.isnan(c)
+    times = readings.groupBy("turbine_id", parse_logger_time("date_time").alias("timestamp")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(incomplete).alias("incomplete"))
+    slots = times.groupBy("turbine_id", F.floor(F.unix_seconds("timestamp") / 600).alias("slot")).agg(
+        F.sum("n").alias("n"), F.sum("incomplete").alias("incomplete"), F.count("timestamp").alias("times"))
+    gap = F.col("slot") - F.lag("slot").over(Window.partitionBy("turbine_id").orderBy(F.asc_nulls_first("slot"))) - 1
+    unparsed = F.when(F.col("slot").isNull(), F.col("n")).otherwise(0)
+    report = slots.withColumn("gap", gap).groupBy("turbine_id").agg(
+        F.sum("n").alias("n_readings"),
+        F.sum(unparsed).alias("n_unparsed"),
+        F.sum("incomplete").alias("n_incomplete"),
+        (F.sum(F.col("n") - unparsed) - F.sum("times")).alias("n_repeated"),
+        F.sum("gap").alias("n_missing_slots"),
+        F.max("gap").alias("longest_gap_slots"),
+    )
+    return turbines.select("turbine_id").distinct().join(report, "turbine_id", "full").na.fill(0, report.columns[1:])

@@ -1,14 +1,17 @@
 import os
+import uuid
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sensorwatch.operators import sequences as S
 from sensorwatch.plans import autoencoder as ae
 from sensorwatch.plans.features import labeled_rows
 from sensorwatch.plans.forest import fit_and_save, score_with
+from sensorwatch.plans.scoring import answer_requests, retrain_and_serve
 from sensorwatch.session import reliable_checkpoint
-from sensorwatch.sources.models import load_fitted_autoencoder, load_fitted_forest
+from sensorwatch.sources.models import load_fitted_autoencoder, load_fitted_forest, load_named_forest
 
 
 def test_forest_save_and_load_round_trip(spark, data_dir, scratch):
@@ -37,3 +40,18 @@ def test_autoencoder_save_and_load_round_trip(spark, data_dir, scratch):
     b = S.window_errors(blocks, model.weights, model.seq_len, 10).select("reading_id", F.col("reconstruction_error").alias("b"))
     pairs = a.join(b, "reading_id").toPandas()
     np.testing.assert_array_equal(pairs["reconstruction_error"], pairs["b"])
+
+
+def test_requests_are_answered_by_the_forest_saved_under_a_name(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    name = f"night-shift-{uuid.uuid4().hex[:8]}"
+    answers = {r.request_id: r for r in retrain_and_serve(spark, folder, name).collect()}
+    model = load_named_forest(spark, name)
+    again = {r.request_id: r for r in answer_requests(spark.read.parquet(f"{folder}/score_requests.parquet"), model).collect()}
+    assert answers.keys() == again.keys()
+    for i, r in answers.items():
+        assert (r.anomalies, r.scores, r.threshold) == (again[i].anomalies, again[i].scores, model.threshold)
+        assert (r.n_records, r.n_scored) == (len(r.scores or []), sum(s is not None for s in r.scores or []))
+        assert all((s is None) == (a is None) and (s is None or a == (s > model.threshold)) for s, a in zip(r.scores or [], r.anomalies or []))
+    with pytest.raises(KeyError, match="no fitted forest"):
+        load_named_forest(spark, "never-saved")

@@ -31,6 +31,8 @@ CASES = [
     (fe.rule_labels, fe_sql.RULE_LABELS_SQL, ["reading_id"]),
     (fe.rule_fire_counts, fe_sql.RULE_FIRE_COUNTS_SQL, ["turbine_id"]),
     (fe.site_daily_anomaly_rate, fe_sql.SITE_DAILY_ANOMALY_RATE_SQL, ["site_code", "day"]),
+    (fe.telemetry_quality_report, fe_sql.TELEMETRY_QUALITY_REPORT_SQL, ["turbine_id"]),
+    (fe.turbine_power_curve, fe_sql.TURBINE_POWER_CURVE_SQL, ["model_code", "wind_bin"]),
     (ev.pr_curve, ev_sql.PR_CURVE_SQL, ["threshold"]),
     (ev.average_precision, ev_sql.AVERAGE_PRECISION_SQL, ["pr_auc"]),
     (ev.threshold_flags, ev_sql.THRESHOLD_FLAGS_SQL, ["reading_id"]),
@@ -43,6 +45,8 @@ CASES = [
     (fo.iforest_score, fo_sql.IFOREST_SCORE_SQL, ["reading_id"]),
     (fo.contamination_flag, fo_sql.CONTAMINATION_FLAG_SQL, ["reading_id"]),
     (fo.top_anomalies_per_site, fo_sql.TOP_ANOMALIES_PER_SITE_SQL, ["site_code", "rank"]),
+    (fo.forest_score_by_site_daily, fo_sql.FOREST_SCORE_BY_SITE_DAILY_SQL, ["site_code", "day"]),
+    (fo.feature_drift_daily, fo_sql.FEATURE_DRIFT_DAILY_SQL, ["day", "feature_index"]),
     (fo.scaler_fit, fo_sql.SCALER_FIT_SQL, ["feature_index"]),
     (sc.json_records, sc_sql.JSON_RECORDS_SQL, ["request_id", "position"]),
     (sc.request_quarantine, sc_sql.REQUEST_QUARANTINE_SQL, ["request_id"]),
