@@ -24,9 +24,9 @@ from sensorwatch.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-SKETCHES, KEPT = 10, 2
+SKETCHES, KEPT = 20, 2
 #: Documents of one sketch that are compared in a random order, each with the next few and with the first of all.
-GROUP, NEIGHBOURS = 1000, 3
+GROUP, NEIGHBOURS = 1000, 4
 _SKETCHED = "doc_id bigint, content binary, n int, sketches array<bigint>"
 
 
@@ -102,34 +102,36 @@ def similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     return aligned(a, b, similarity) >= need
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each text as 16-bit codes, a third of the text's size. A shingle holds five of them."""
     for batch in batches:
         for part in slices(batch, "text", 4 << 20):
             words = words_of(pc.utf8_lower(part.column("text")), NOT_ALPHANUMERIC)
-            all_ = grams(words.hash, SHINGLE).astype(np.uint32)
-            lists = [all_[a : max(a, b - SHINGLE + 1)].tobytes() for a, b in zip(words.first, words.first[1:])]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(lists, pa.binary())], names=["doc_id", "shingles"])
+            codes = words.hash.astype(np.uint16)
+            lists = [codes[a:b].tobytes() for a, b in zip(words.first, words.first[1:])]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(lists, pa.binary())], names=["doc_id", "codes"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        read = lambda c: [np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column(c)]
+        read = lambda c: (grams(np.frombuffer(x.as_buffer(), np.uint16).astype(np.uint64), SHINGLE) for x in batch.column(c))
         keep = [similar(x, y, similarity) for x, y in zip(read("left"), read("right"))]
         yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _candidates(sketched: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` that share a sketch and whose lengths allow the similarity, with the number of shared sketches.
+    """Pairs ``a`` < ``b`` that share a sketch and whose lengths allow the similarity, with the number of times they met.
 
     All pairs of a small group are taken. In a large one each document meets the first
-    and its next neighbours in an order that differs from sketch to sketch.
+    and its next neighbours in an order that differs from sketch to sketch. A group may be large because unlike
+    documents hold one passage; alike ones among them then meet by sketches that reach beyond the passage.
     """
     rows = sketched.select("doc_id", "n", F.explode("sketches").alias("sketch")).withColumn("turn", F.xxhash64("doc_id", "sketch"))
     groups = rows.groupBy("sketch").agg(F.count("*").alias("size"), F.min_by(F.struct("doc_id", "n"), "turn").alias("first")).where("size > 1")
-    rows = rows.join(groups, "sketch").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP)))
+    parts = rows.join(groups, "sketch").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP))).drop("size")
     order = Window.partitionBy("sketch", "part").orderBy("turn", "doc_id")
     near = F.array("first", *(F.lag(F.struct("doc_id", "n"), k).over(order) for k in range(1, NEIGHBOURS + 1)))
-    pairs = rows.withColumn("near", near).select("doc_id", "n", F.explode("near").alias("other")).where("other.doc_id <> doc_id")
+    pairs = parts.repartition("sketch", "part").withColumn("near", near).select("doc_id", "n", F.explode("near").alias("other")).where("other.doc_id <> doc_id")
     pairs = pairs.where(F.least("n", "other.n") >= similarity * F.greatest("n", "other.n"))
     return pairs.groupBy(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).agg(F.count("*").alias("shared"))
 
@@ -143,6 +145,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
     are one group whatever their length; null and empty texts and rows without an id
     stay alone (a null id has a null group).
 
+    Different words count as equal once in 65,536 times, which can matter only to a pair at the very limit.
     Candidates are verified in two turns: first the most alike of each document, then the rest, but for
     pairs that links of the first turn already join.
     """
@@ -156,7 +159,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
     firsts = words.join(copies, "content").where("doc_id = first").dropDuplicates(["doc_id"])
     left = save(_candidates(firsts.where("sketches IS NOT NULL"), similarity), "candidates")
     of_pairs = left.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    shingles = save(texts.join(of_pairs, "doc_id", "left_semi").mapInArrow(_shingles, "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "shingles")
+    codes = texts.where("doc_id IS NOT NULL").mapInArrow(_codes, "doc_id bigint, codes binary")
+    codes = save(codes.join(of_pairs, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "codes")
     links = words.join(copies, "content").where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     joined = None
     for first in (True, False):
@@ -165,7 +169,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
             best = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
             left = left.withColumn("rank", F.row_number().over(best))
             chosen = left.where("rank = 1")
-        pairs = chosen.join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b").select("a", "b", "left", "right")
+        pairs = chosen.join(codes.toDF("a", "left"), "a").join(codes.toDF("b", "right"), "b").select("a", "b", "left", "right")
         found = save(pairs.mapInArrow(lambda x: _verify(x, similarity), "a bigint, b bigint"), "links")
         links = links.union(found)
         joined = components(links)

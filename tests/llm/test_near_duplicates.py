@@ -70,3 +70,16 @@ def test_groups_equal_brute_force(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted({find(i) for i in range(len(texts))})
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_copies_are_found_among_many_documents_that_share_a_passage(spark):
+    rng = random.Random(4)
+    words = lambda n: ["w%d" % rng.randint(0, 10**6) for _ in range(n)]
+    passage, texts = words(160), []
+    for _ in range(1500):
+        own = words(60)
+        edited = own[:20] + words(1) + own[21:]
+        texts += [" ".join(passage + own), " ".join(passage + edited)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.group_id for r in near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
