@@ -3,7 +3,8 @@
 A sketch takes the ``KEPT`` least of a document's shingles (runs of five words, told
 apart by occurrence) under one random order and keeps them in text order. Documents that share a
 sketch therefore share words and their order. Candidates are verified by aligning their
-shingles.
+shingles. Where many documents share a sketch, a few pairs of each are tried first; then all
+pairs that no links join yet are compared, block against block.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ SIMILARITY = 0.8
 SKETCHES, KEPT = 20, 2
 #: Documents of one sketch that are compared in a random order, each with the next few and with the first of all.
 GROUP, NEIGHBOURS = 1000, 4
+#: Documents of one sketch that are compared with as many others in one task.
+BLOCK = 1000
+#: Classes in which shingles are counted, to bound what two documents can share.
+CLASSES = 256
 _SKETCHED = "doc_id bigint, content binary, n int, sketches array<bigint>"
 
 
@@ -112,10 +117,13 @@ def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(lists, pa.binary())], names=["doc_id", "codes"])
 
 
+def _shingles(codes: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+    return (grams(np.frombuffer(x.as_buffer(), np.uint16).astype(np.uint64), SHINGLE) for x in codes)
+
+
 def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        read = lambda c: (grams(np.frombuffer(x.as_buffer(), np.uint16).astype(np.uint64), SHINGLE) for x in batch.column(c))
-        keep = [similar(x, y, similarity) for x, y in zip(read("left"), read("right"))]
+        keep = [similar(x, y, similarity) for x, y in zip(_shingles(batch.column("left")), _shingles(batch.column("right")))]
         yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -136,6 +144,45 @@ def _candidates(sketched: DataFrame, similarity: float) -> DataFrame:
     return pairs.groupBy(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).agg(F.count("*").alias("shared"))
 
 
+def _open_groups(sketched: DataFrame, joined: DataFrame) -> DataFrame:
+    """Documents of each large group that links do not join into one, once for each pair of blocks they belong to."""
+    rows = sketched.select("doc_id", "sketches").join(joined.toDF("doc_id", "component"), "doc_id", "left")
+    rows = rows.select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode("sketches").alias("sketch"))
+    groups = rows.groupBy("sketch").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    groups = groups.where((F.col("size") > NEIGHBOURS + 2) & (F.col("low") < F.col("high")))
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    rows = rows.join(groups, "sketch").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return rows.select("sketch", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "component")
+
+
+def _compare(group: pa.Table, similarity: float) -> pa.Table:
+    """Links that join the components of two blocks of documents, or of one block with itself.
+
+    Counts of shingles by class differ by no more than the shingles themselves, so pairs whose
+    counts differ by more than the similarity allows are never aligned.
+    """
+    ids, component, own = (group.column(c).to_numpy().copy() for c in ("doc_id", "component", "own"))
+    shingles = list(_shingles(group.column("codes")))
+    n = np.array([len(x) for x in shingles])
+    counts = np.array([np.minimum(np.bincount((x % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES), 1 << 14) for x in shingles], np.int16)
+    alone = group.column("i")[0] == group.column("j")[0]
+    found = []
+    for x in range(len(ids)):
+        near = (component[x + 1 :] != component[x]) & (np.minimum(n[x + 1 :], n[x]) >= similarity * np.maximum(n[x + 1 :], n[x]))
+        if not alone:
+            near &= own[x + 1 :] != own[x]
+        others = np.flatnonzero(near) + x + 1
+        apart = np.abs(counts[others] - counts[x]).sum(axis=1, dtype=np.int64)
+        for y in others[apart <= (n[others] + n[x]) * (1 - similarity) / (1 + similarity) + 1e-6].tolist():
+            need = similarity / (1 + similarity) * (n[x] + n[y]) - 1e-9
+            if component[x] != component[y] and np.isin(shingles[x], shingles[y]).sum() >= need and similar(shingles[x], shingles[y], similarity):
+                found.append((ids[x], ids[y]))
+                component[component == component[y]] = component[x]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: int = SKETCHES) -> DataFrame:
     """Group documents that are linked by a similarity of at least ``similarity``.
 
@@ -146,8 +193,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
     stay alone (a null id has a null group).
 
     Different words count as equal once in 65,536 times, which can matter only to a pair at the very limit.
-    Candidates are verified in two turns: first the most alike of each document, then the rest, but for
-    pairs that links of the first turn already join.
+    Candidates are verified in turns: first the most alike of each document, then the rest, but for
+    pairs that earlier links already join. At last all other pairs of large groups are compared.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -157,10 +204,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
     words = rows.where("doc_id IS NOT NULL AND content <> unhex('%s')" % hashlib.blake2b(b"", digest_size=16).hexdigest())
     copies = words.groupBy("content").agg(F.min("doc_id").alias("first"))
     firsts = words.join(copies, "content").where("doc_id = first").dropDuplicates(["doc_id"])
-    left = save(_candidates(firsts.where("sketches IS NOT NULL"), similarity), "candidates")
+    sketched = firsts.where("sketches IS NOT NULL")
+    left = save(_candidates(sketched, similarity), "candidates")
     of_pairs = left.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    codes = texts.where("doc_id IS NOT NULL").mapInArrow(_codes, "doc_id bigint, codes binary")
-    codes = save(codes.join(of_pairs, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "codes")
+    coded = texts.where("doc_id IS NOT NULL").mapInArrow(_codes, "doc_id bigint, codes binary")
+    codes = save(coded.join(of_pairs, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "codes")
     links = words.join(copies, "content").where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     joined = None
     for first in (True, False):
@@ -179,6 +227,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
             left = save(left.where("of_a IS NULL OR of_b IS NULL OR of_a <> of_b").select("a", "b", "shared"), "candidates")
             if left.isEmpty():
                 break
+    opened = save(_open_groups(sketched, joined), "open-groups")
+    if not opened.isEmpty():
+        codes = coded.join(opened.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        found = opened.join(codes, "doc_id").groupBy("sketch", "i", "j").applyInArrow(lambda x: _compare(x, similarity), "a bigint, b bigint")
+        joined = components(links.union(save(found, "links")))
     groups = rows.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return groups.select("doc_id", F.coalesce("component", "doc_id").alias("group_id"), F.col("n").alias("n_shingles"))
 

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from sensorwatch.llm import near_duplicates as module
 from sensorwatch.llm.components import components
 from sensorwatch.llm.near_duplicates import aligned, drop_near_duplicates, near_duplicates
 
@@ -83,3 +84,18 @@ def test_copies_are_found_among_many_documents_that_share_a_passage(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: r.group_id for r in near_duplicates(docs).collect()}
     assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_edited_copies_are_found_that_are_alike_only_to_their_original(spark, monkeypatch):
+    rng = random.Random(5)
+    word = lambda: "w%d" % rng.randint(0, 10**6)
+    original, texts = [word() for _ in range(400)], []
+    for _ in range(300):
+        copy = list(original)
+        for at in rng.sample(range(2, 79), 8):
+            copy[at * 5] = word()
+        texts.append(" ".join(copy))
+    texts.append(" ".join(original))
+    monkeypatch.setattr(module, "BLOCK", 70)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.group_id for r in near_duplicates(docs).collect()} == {0}
