@@ -2,7 +2,8 @@
 
 Each pass orders all vectors by the signs of their projections on 64 random directions,
 read as one number, and compares each vector with a window of the next ones. Verified pairs
-are united over all passes. Within the components found this way links are then counted
+are united over all passes. All other pairs are then compared in cells around pivots, but for
+those that lie too far apart to be linked. Within the components found this way links are then counted
 exactly: vectors close enough to one centre are all linked by the triangle inequality, and
 only the others are compared, in blocks.
 """
@@ -25,6 +26,8 @@ SIMILARITY = 0.95
 PASSES, WINDOW = 16, 60
 #: Vectors compared with as many others in one task.
 BLOCK = 1000
+#: Vectors in a cell, on average, and in each side of a comparison of cells; the most pivots.
+CELL, PIVOTS = 4000, 4096
 _UNITS = "vec_id bigint, digest binary, unit binary"
 
 
@@ -79,6 +82,56 @@ def _neighbours(batches: Iterator[pa.RecordBatch], dims: int, window: int, simil
                 yield pa.RecordBatch.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["a", "b"])
 
 
+def _visits(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
+    """Each vector in the cell of its nearest pivot and in each earlier cell that can hold a vector linked with it.
+
+    A vector of another cell lies on the far side of the plane between both pivots, so a linked one
+    lies no further from that plane than the longest link.
+    """
+    link = np.sqrt(max(0.0, 2 - 2 * similarity)) + 1e-7
+    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots @ pivots.T)) + 1e-7
+    for batch in batches:
+        for at in range(0, batch.num_rows, 2000):
+            part = batch.slice(at, 2000)
+            near = _matrix(part.column("unit"), pivots.shape[1]) @ pivots.T
+            home = near.argmax(axis=1)
+            reach = near.max(axis=1)[:, None] - near <= link * apart[home]
+            row, cell = np.nonzero(reach & (np.arange(len(pivots)) <= home[:, None]))
+            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in part.columns), pa.array(cell.astype(np.int32)), pa.array(home[row] == cell)], names=["first", "component", "unit", "cell", "home"])
+
+
+def _join_cells(homes: pa.Table, visitors: pa.Table, dims: int, similarity: float) -> pa.Table:
+    """Components that a link between the two blocks of vectors joins."""
+    low, high = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    if homes.num_rows and visitors.num_rows:
+        a, b = (_matrix(t.column("unit"), dims) for t in (homes, visitors))
+        of_a, of_b = (t.column("component").to_numpy() for t in (homes, visitors))
+        for at in range(0, len(a), 500):
+            x, y = np.nonzero((a[at : at + 500] @ b.T >= similarity) & (of_a[at : at + 500, None] != of_b))
+            for found, new in zip((low, high), forest(of_a[at + x], of_b[y])):
+                found.append(new)
+    return pa.table({"a": np.concatenate(low), "b": np.concatenate(high)})
+
+
+def _complete(copies: DataFrame, groups: DataFrame, dims: int, similarity: float) -> DataFrame:
+    """Links between components of ``groups``, or vectors outside them, from all pairs of ``copies`` that can be linked."""
+    pivots = copies.orderBy(F.xxhash64("first")).limit(min(PIVOTS, copies.count() // CELL + 1)).select("unit").toArrow()
+    pivots = _matrix(pivots.column("unit"), dims)
+    vectors = copies.join(groups, "first", "left").select("first", F.coalesce("component", "first").alias("component"), "unit")
+    visits = vectors.mapInArrow(lambda x: _visits(x, pivots, similarity), "first bigint, component bigint, unit binary, cell int, home boolean")
+    visits = write_table(visits, new_output_path(copies.sparkSession, "cells"))
+    sizes = visits.groupBy("cell").agg(F.count_if("home").alias("homes"), F.count("*").alias("all"))
+    visits = visits.join(F.broadcast(sizes), "cell")
+    blocks = lambda n: F.ceil(F.col(n) / CELL).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("first"), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    homes = visits.where("home").select("cell", own("homes").alias("i"), every("all").alias("j"), "component", "unit")
+    visitors = visits.where("homes > 0").select("cell", every("homes").alias("i"), own("all").alias("j"), "component", "unit")
+    visitors = visitors.toDF(*visitors.columns)
+    key = ("cell", "i", "j")
+    return homes.groupBy(*key).cogroup(visitors.groupBy(*key)).applyInArrow(lambda a, b: _join_cells(a, b, dims, similarity), "a bigint, b bigint")
+
+
 def _count_links(outer: pa.Table, members: pa.Table, dims: int, similarity: float) -> pa.Table:
     """Links between a block of outer vectors and a block of members, counted for both ends."""
     a, b = (_matrix(t.column("unit"), dims) for t in (outer, members))
@@ -109,7 +162,11 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, passes: int
 
     ordered = copies.select(F.col("first").alias("vec_id"), "unit").mapInArrow(lambda x: _keys(x, dims, passes), "pass int, key bigint, vec_id bigint, unit binary")
     ordered = ordered.repartitionByRange("pass", "key", "vec_id").sortWithinPartitions("pass", "key", "vec_id")
-    groups = components(ordered.mapInArrow(lambda x: _neighbours(x, dims, window, similarity), "a bigint, b bigint")).withColumnRenamed("id", "first")
+    groups = components(ordered.mapInArrow(lambda x: _neighbours(x, dims, window, similarity), "a bigint, b bigint"))
+    more = save(_complete(copies, groups.withColumnRenamed("id", "first"), dims, similarity), "links")
+    if not more.isEmpty():
+        groups = components(groups.toDF("a", "b").union(more))
+    groups = groups.withColumnRenamed("id", "first")
 
     members = copies.join(groups, "first")
     centres = members.where("first = component").select("component", F.col("unit").alias("centre"))

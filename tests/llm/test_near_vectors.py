@@ -33,3 +33,15 @@ def test_links_equal_brute_force(spark, monkeypatch):
     want = brute(ids, rows, 0.95) | {i: (0, i, True) for i in range(5000, 5006)} | {None: (0, None, True)}
     assert got == want
     assert near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_links_are_found_among_many_vectors_that_lie_close_together(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    centre = unit(rng.standard_normal(64))
+    rows = unit(2 * centre + unit(rng.standard_normal((6000, 64))))
+    rows = np.concatenate((rows, unit(rows[:1500] + 0.3 * unit(rng.standard_normal((1500, 64))))))
+    monkeypatch.setattr(module, "CELL", 900, raising=False)
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(vectors, passes=4, window=20).collect()}
+    assert got == brute(range(len(rows)), rows, 0.95)
