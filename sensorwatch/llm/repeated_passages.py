@@ -8,7 +8,8 @@ which locate every occurrence.
 Only fixed-size hashes cross the network while passages are confirmed: each window is
 filed under its anchor, the least hash among its runs of ``ANCHOR`` words, so equal
 windows always meet and neighbouring windows mostly share one record. A window is
-identified by 96 bits, which holds for 10^13 windows.
+identified by its own 64-bit hash beside that of its anchor, so that even a billion different
+windows around one frequent phrase stay apart.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> It
             for j in range(1, spread):
                 np.minimum(least, anchors[j : j + n], out=least)
             at = np.flatnonzero(whole(words.first, window))
-            least, full = least[at], (grams(words.hash, window)[at] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+            least, full = least[at], grams(words.hash, window)[at]
             text, word = words.text_of()[at], at - words.first[words.text_of()[at]]
             bucket = (mix(least) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
@@ -85,7 +86,7 @@ def _repeats(group: pa.Table) -> pa.Table:
     runs = np.array([len(x) for x in group.column("of")])
     of = flat("of") + np.repeat(np.cumsum(sizes) - sizes, runs)
     anchor = np.frombuffer(b"".join(group.column("anchor").to_pylist()), np.uint64).reshape(-1, 2)
-    window = np.frombuffer(b"".join(group.column("window").to_pylist()), np.uint32)
+    window = np.frombuffer(b"".join(group.column("window").to_pylist()), np.uint64)
     length = anchor[:, 1].astype(np.int64)
     of, key = np.repeat(of, length), np.repeat(anchor[:, 0], length)
     word = np.repeat(flat("word") - (np.cumsum(length) - length), length) + np.arange(len(window))

@@ -1,7 +1,11 @@
 import random
 import re
 
-from sensorwatch.llm.repeated_passages import remove_repeated_passages
+import numpy as np
+import pyarrow as pa
+
+from sensorwatch.llm.repeated_passages import ANCHOR, WINDOW, remove_repeated_passages
+from sensorwatch.llm.words import grams, words_of
 
 
 def brute(rows, k):
@@ -42,3 +46,17 @@ def test_empty_table_and_long_text(spark):
     text = " ".join(str(i) for i in range(200_000))
     rows = [(r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(spark.createDataFrame([(1, text), (2, text)], "doc_id bigint, text string")).collect()]
     assert sorted(rows) == [(1, 200_000, 0), (2, 200_000, 200_000)]
+
+
+def test_different_windows_around_one_phrase_stay_apart(spark):
+    numbers = " ".join(map(str, range(2_000_000)))
+    least = int(np.argmin(grams(words_of(pa.array([numbers])).hash, ANCHOR)))
+    phrase = " ".join(map(str, range(least, least + ANCHOR)))
+    texts = [f"{phrase} " + " ".join(f"w{i}x{j}" for j in range(WINDOW - ANCHOR)) for i in range(300_000)]
+    half = grams(words_of(pa.array(texts)).hash, WINDOW)[::WINDOW] & np.uint64(0xFFFFFFFF)
+    order = np.argsort(half, kind="stable")
+    same = np.flatnonzero(np.diff(half[order]) == 0)
+    assert len(same)
+    pairs = [texts[i] for at in same for i in order[at : at + 2]]
+    docs = spark.createDataFrame(list(enumerate(pairs)), "doc_id bigint, text string")
+    assert [r.n_removed for r in remove_repeated_passages(docs).collect()] == [0] * len(pairs)
