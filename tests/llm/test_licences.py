@@ -1,6 +1,11 @@
 import random
 
-from sensorwatch.llm.licences import TEMPLATES, align, find_licences
+import pyarrow as pa
+import pytest
+
+from sensorwatch.llm.licences import TEMPLATES, Templates, align, find_licences
+
+INDEX = Templates(TEMPLATES)
 
 
 def test_alignment_is_increasing_and_finds_edits():
@@ -27,3 +32,20 @@ def test_documents(spark):
     got = sorted(((r.doc_id, r.licence, r.first_word) for r in find_licences(docs).collect()), key=str)
     assert got == sorted([(1, "MIT notice", 40), (2, "MIT", 9), (None, "CC-BY-NC-4.0 notice", 0), (8, "GPL-3.0 notice", 0), (8, "GPL-3.0 notice", 42)], key=str)
     assert find_licences(docs.limit(0)).count() == 0 and find_licences(docs, {}).count() == 0
+
+
+@pytest.mark.parametrize("name", TEMPLATES)
+def test_each_template_is_found_as_itself(name):
+    texts = pa.array([f"some words before {TEMPLATES[name]} and some after"])
+    found = [INDEX.names[x[1]] for x in INDEX.find(texts, 0.8)]
+    assert len(found) == 1 and TEMPLATES[found[0]] == TEMPLATES[name]
+
+
+@pytest.mark.parametrize("text, want", [
+    ("Licensed under CC BY 4.0", ["CC-BY-4.0 short notice"]), ("GNU General Public License, version 2", []),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0 notice"]),
+    ("Released under the BSD License.", ["BSD notice"]), ("Released under the Artistic License.", []),
+    ("SPDX-License-Identifier: EPL-2.0", []), ("Licensed under CC BY 9.0", []),
+])
+def test_near_relatives_are_told_apart(text, want):
+    assert [INDEX.names[x[1]] for x in INDEX.find(pa.array([text]), 0.8)] == want
