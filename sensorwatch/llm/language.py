@@ -89,12 +89,12 @@ class Languages:
         self._forget()
 
     def score(self, words: list[str]) -> np.ndarray:
-        """At most 0 for each language, 0 for the likeliest; all 0 if no language has the word's script."""
+        """At most 0 for each language, 0 for the likeliest; all 1 if no language has the word's script."""
         own = sum(np.add.reduceat(self.weights[runs], first) for runs, _, first in letter_runs(words)) / 4
         written = self.written[[script(w) for w in words]]
         own = np.where(written, own, -1e9)
         own = np.maximum(own - own.max(axis=1, keepdims=True), -MOST)
-        return np.where(written.any(axis=1, keepdims=True), own, 0)
+        return np.where(written.any(axis=1, keepdims=True), own, 1)
 
     def scores(self, words: list[str]) -> np.ndarray:
         if len(self._at) > REMEMBERED:
@@ -181,7 +181,10 @@ def _label(batches: Iterator[pa.RecordBatch], languages: Languages, switch: floa
             first = np.cumsum([0, *map(len, found)])
             words = [w for x in found for w in x]
             size = np.fromiter(map(len, words), np.int64, len(words))
-            label = viterbi(languages.scores(words), first, switch) if languages.names else np.zeros(len(words), np.int64)
+            label = np.zeros(len(words), np.int64)
+            if languages.names:
+                scores = languages.scores(words)
+                label = np.where(scores[:, 0] > 0, len(names) - 1, viterbi(scores, first, switch))
             row = np.repeat(np.arange(part.num_rows), np.diff(first))
             letters = np.bincount(row * len(names) + label, size, part.num_rows * len(names)).reshape(part.num_rows, -1)
             total = letters.sum(axis=1)
@@ -202,7 +205,7 @@ def label_languages(docs: DataFrame, languages: Languages, switch: float = SWITC
     """Language of each whole text: ``doc_id``, ``lang_pred``, ``score`` and ``spans``.
 
     The language is that of most letters, and the score their share; ``und`` and 0 if a text is null or
-    has no letters. Spans name a language, their first word and their number of words. Rows with
+    has no letters. Words in a script that no learned language uses are ``und`` too. Spans name a language, their first word and their number of words. Rows with
     equal ids are labelled each; other columns are ignored.
     """
     ship_package(docs.sparkSession)
@@ -212,15 +215,15 @@ def label_languages(docs: DataFrame, languages: Languages, switch: float = SWITC
 
 
 def drop_unknown_language(docs: DataFrame, languages: Languages) -> DataFrame:
-    """The rows of ``docs``, all columns kept, whose text has a language."""
+    """The rows of ``docs``, all columns kept, whose text has a language; if none was learned, those with letters."""
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(languages)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.select(["text"])
-            found = [x for part in _label(iter([texts]), model.value, SWITCH, False) for x in part.column("lang_pred").to_pylist()]
-            yield batch.filter(pa.array([x != UNKNOWN for x in found], pa.bool_()))
+            found = [x for part in _label(iter([texts]), model.value, SWITCH, False) for x in zip(part.column("lang_pred").to_pylist(), part.column("score").to_pylist())]
+            yield batch.filter(pa.array([x != UNKNOWN or (not model.value.names and score > 0) for x, score in found], pa.bool_()))
 
     return docs.mapInArrow(known, docs.schema)
 

@@ -33,3 +33,14 @@ def test_languages_and_spans(spark):
     assert kept.columns == new.columns and {r.doc_id for r in kept.collect()} == {1, 2, None, 7}
     assert label_languages(new.limit(0), languages).count() == 0
     assert {r.lang_pred for r in label_languages(new, learn_languages(docs.limit(0))).collect()} == {"und"}
+
+
+def test_texts_in_unlearned_scripts_are_unknown_and_stay_where_nothing_is_learned(spark):
+    labelled = spark.createDataFrame([(i, "lorat sunt dolet amin", "aa") for i in range(9)] + [(i + 9, "xyzzy qwick jumpf", "bb") for i in range(9)], "doc_id bigint, text string, lang string")
+    docs = spark.createDataFrame([(1, "привет мир слово"), (2, "lorat sunt мир dolet"), (3, "12 -- 3"), (4, None)], "doc_id bigint, text string")
+    languages = learn_languages(labelled)
+    got = {r.doc_id: r for r in label_languages(docs, languages).collect()}
+    assert {i: r.lang_pred for i, r in got.items()} == {1: "und", 2: "aa", 3: "und", 4: "und"}
+    assert [tuple(s) for s in got[2].spans] == [("aa", 0, 2), ("und", 2, 1), ("aa", 3, 1)]
+    assert {r.doc_id for r in drop_unknown_language(docs, languages).collect()} == {2}
+    assert {r.doc_id for r in drop_unknown_language(docs, learn_languages(labelled.limit(0))).collect()} == {1, 2}
