@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -158,88 +159,92 @@ def align_tokens(docs: DataFrame, a: ByteTokenizer, b: PieceTokenizer) -> DataFr
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda x: _align(x, *both.value), _ALIGNED)
 
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Linked ids as one number each, the row of each link, and each row's first link."""
-    row_of = np.diff(batch.column("a_sizes").offsets.to_numpy())
-    last = [np.cumsum(batch.column(f"{x}_sizes").flatten().to_numpy()) - 1 for x in "ab"]
-    a, b = (batch.column(x).flatten().to_numpy()[at].astype(np.int64) for x, at in zip("ab", last))
-    return a << 32 | b, np.repeat(np.arange(batch.num_rows), row_of), np.cumsum(np.append(0, row_of))
+def linkable(a: ByteTokenizer, b: PieceTokenizer) -> np.ndarray:
+    """All pairs of tokens that can end together, as growing numbers a * 2^32 + b.
 
-
-def _few(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows))
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in _few(batches):
-        new, n = np.unique(_links(batch)[0], return_counts=True)
-        pairs, at = np.unique(np.concatenate((pairs, new)), return_inverse=True)
-        counts = np.bincount(at, np.concatenate((counts, n)), len(pairs)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How many links of the whole corpus hold each pair of token ids: ``pair`` (a * 2^32 + b) and ``n``.
-
-    Of two tokens that end together one ends with the other's bytes. There are therefore no more pairs than bytes
+    Of two such tokens one ends with the other's bytes. There are therefore no more pairs than bytes
     in both vocabularies' tokens (some hundred thousand), however large the corpus.
     """
-    ship_package(aligned.sparkSession)
-    return aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(_count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-def _in_order(batch: pa.RecordBatch, names: list[np.ndarray]) -> Iterator[str]:
-    """Groups of each row as text: ids of a, a bar, ids of b; groups end with semicolons but for the last."""
-    sizes = [batch.column(f"{x}_sizes").flatten().to_numpy().astype(np.int64) for x in "ab"]
-    last = np.cumsum(sizes[0] + sizes[1]) - 1
-    bar = last - sizes[1]
-    text = np.empty(last[-1] + 1 if len(last) else 0, object)
-    before = np.cumsum(sizes[0] + sizes[1]) - sizes[0] - sizes[1]
-    for ids, n, start in ((batch.column("a"), sizes[0], before), (batch.column("b"), sizes[1], before + sizes[0])):
-        place = np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        text[place] = names[0][ids.flatten().to_numpy()]
-    for ids, at, kind in ((batch.column("a"), bar, 1), (batch.column("b"), last, 2)):
-        text[at] = names[kind][ids.flatten().to_numpy()[np.cumsum(sizes[kind - 1]) - 1]]
-    rows = np.append(0, last + 1)[np.cumsum(np.append(0, np.diff(batch.column("a_sizes").offsets.to_numpy())))]
+    by_bytes: list[dict[bytes, list[int]]] = [defaultdict(list), defaultdict(list)]
+    for own, t in zip(by_bytes, (a, b)):
+        for i, token in t.bytes.items():
+            own[token].append(i)
+    pairs = {x << 32 | y for token, own in by_bytes[1].items() for k in range(len(token)) for x in by_bytes[0].get(token[k:], ()) for y in own}
+    pairs |= {x << 32 | y for token, own in by_bytes[0].items() for k in range(1, len(token)) for y in by_bytes[1].get(token[k:], ()) for x in own}
+    return np.array(sorted(pairs), np.int64)
+
+
+def _groups(batch: pa.RecordBatch, sizes: list[np.ndarray], names: list[np.ndarray]) -> Iterator[bytes]:
+    """Groups of each row as text: ids of a, a bar, ids of b; a semicolon between groups."""
+    total = sizes[0] + sizes[1]
+    end = np.cumsum(total)
+    text = np.empty(end[-1] if len(end) else 0, object)
+    for side, (n, start, mark) in enumerate(((sizes[0], end - total, 1), (sizes[1], end - sizes[1], 2))):
+        ids = batch.column("ab"[side]).flatten().to_numpy()
+        text[np.repeat(start - (np.cumsum(n) - n), n) + np.arange(len(ids))] = names[0][ids]
+        text[start + n - 1] = names[mark][ids[np.cumsum(n) - 1]]
+    rows = np.append(0, end)[batch.column("a_sizes").offsets.to_numpy()]
     for x, y in zip(rows.tolist(), rows[1:].tolist()):
         yield b"".join(text[x:y].tolist())[:-1]
 
 
-def summarise_alignment(aligned: DataFrame) -> DataFrame:
+def _digest(aligned: Iterator[pa.RecordBatch], pairs: np.ndarray, names: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for batch in aligned:
+        sizes = [batch.column(f"{x}_sizes").flatten().to_numpy().astype(np.int64) for x in "ab"]
+        a, b = (batch.column(x).flatten().to_numpy()[np.cumsum(n) - 1].astype(np.int64) for x, n in zip("ab", sizes))
+        links = _lists(np.searchsorted(pairs, a << 32 | b), batch.column("a_sizes").offsets.to_numpy())
+        digests = [hashlib.sha256(x).hexdigest() if x else "" for x in _groups(batch, sizes, names)]
+        counts = [pc.list_value_length(batch.column(x)).cast(pa.int64()) for x in ("a", "b", "a_sizes")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *counts, pa.array(digests, pa.string()), links], names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+
+
+def _count(batches: Iterator[pa.RecordBatch], n_pairs: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(n_pairs, np.int64)
+    for batch in batches:
+        counts += np.bincount(batch.column("links").flatten().to_numpy(), minlength=n_pairs)
+    found = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(counts[found])], names=["pair", "n"])
+
+
+def summarise_alignment(docs: DataFrame, a: ByteTokenizer, b: PieceTokenizer) -> DataFrame:
     """Counts of tokens, groups and links of each document, how common its links are, and a digest of its groups.
 
-    ``aligned`` is the saved table of ``align_tokens``. ``count_sum`` adds up how often the corpus holds each
-    linked pair; ``n_best`` are the links whose pair is the most common one of its ``b`` token.
+    Documents are aligned as by ``align_tokens``. ``count_sum`` adds up how often the corpus holds each linked
+    pair of ids; ``n_best`` are the links whose pair is the most common one of its ``b`` token.
     ``groups_sha256`` digests the groups, written as ``a1,a2|b1;a3|b2,b3``; it is '' without tokens.
     """
-    spark = aligned.sparkSession
-    counted = link_counts(aligned).orderBy("pair").toArrow()
-    pairs, n = (counted.column(c).to_numpy() for c in ("pair", "n"))
-    most = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
-    np.maximum.at(most, pairs & 0xFFFFFFFF, n)
-    table = spark.sparkContext.broadcast((pairs, n, n == most[pairs & 0xFFFFFFFF]))
-
-    def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, n, best = table.value
-        names: list[np.ndarray] = []
-        for batch in _few(batches):
-            most = max((pc.max(batch.column(x).flatten()).as_py() or 0 for x in "ab"), default=0)
-            if not names or len(names[0]) <= most:
-                names = [np.array([b"%d%s" % (i, end) for i in range(most + 1)], object) for end in (b",", b"|", b";")]
-            link, row, _ = _links(batch)
-            at = np.searchsorted(pairs, link)
-            n_links = np.bincount(row, minlength=batch.num_rows)
-            total = np.add.reduceat(np.append(n[at], 0), np.minimum(np.cumsum(n_links) - n_links, len(at))) * (n_links > 0)
-            digests = [hashlib.sha256(x).hexdigest() if x else "" for x in _in_order(batch, names)]
-            columns = [*(pc.list_value_length(batch.column(x)) for x in "ab"), n_links, n_links, np.bincount(row[best[at]], minlength=batch.num_rows), total]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c).cast(pa.int64()) for c in columns), pa.array(digests, pa.string())], names=[x.split()[0] for x in _SUMMARY.split(", ")])
-
-    return aligned.mapInArrow(summary, _SUMMARY)
+    spark = docs.sparkSession
+    ship_package(spark)
+    pairs = linkable(a, b)
+    names = [np.array([b"%d%s" % (i, end) for i in range(max(*a.bytes, *b.bytes) + 1)], object) for end in (b",", b"|", b";")]
+    shared = spark.sparkContext.broadcast((a, b, pairs, names))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a, b, pairs, names = shared.value
+        return _digest(_align(batches, a, b), pairs, names)
+
+    schema = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<int>"
+    linked = write_table(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(digest, schema), new_output_path(spark, "linked-tokens"))
+    size = len(pairs)
+    counted = linked.select("links").mapInArrow(lambda x: _count(x, size), "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    n, most, of = np.zeros(size, np.int64), np.zeros(max(b.bytes) + 1, np.int64), pairs & 0xFFFFFFFF
+    n[counted.column("pair").to_numpy()] = counted.column("n").to_numpy()
+    np.maximum.at(most, of, n)
+    common = spark.sparkContext.broadcast((n, n == most[of]))
+
+    def commonness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, best = common.value
+        for batch in batches:
+            links, first = batch.column("links").flatten().to_numpy(), np.append(0, np.cumsum(batch.column("n_groups").to_numpy()))
+            best_sum, total = (np.diff(np.append(0, np.cumsum(x[links]))[first]) for x in (best, n))
+            counts = [batch.column("n_groups"), pa.array(best_sum, pa.int64()), pa.array(total, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *counts, batch.column("groups_sha256")], names=[x.split()[0] for x in _SUMMARY.split(", ")])
+
+    return linked.mapInArrow(commonness, _SUMMARY)
 
 
 def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and of a piece vocabulary line up in each document."""
     folder = os.environ["TOKENIZER_DIR"]
     a, b = ByteTokenizer(os.path.join(folder, "byte_bpe_50k.json")), PieceTokenizer(os.path.join(folder, "piece_bpe_32k.model"))
-    return summarise_alignment(write_table(align_tokens(read_table(spark, root, "documents"), a, b), new_output_path(spark, "aligned-tokens")))
+    return summarise_alignment(read_table(spark, root, "documents"), a, b)

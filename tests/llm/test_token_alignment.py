@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sensorwatch.llm.token_alignment import ByteTokenizer, PieceTokenizer, align_tokens, merge, summarise_alignment
-from sensorwatch.session import new_output_path, write_table
 
 
 @pytest.fixture(scope="module")
@@ -33,8 +32,9 @@ def test_summary_matches_a_plain_alignment(spark, files):
     texts = ["the turbine stopped", "the turbine stopped", None, "", " ", "two  spaces\n\tand é漢字 🙂", "<|endoftext|> </s> <unk>", "a ▁ mark",
              "x", " lead and trail ", "wind farm output " * 900, "\x00 null byte", "ab" * 700]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, a string")
-    aligned = write_table(align_tokens(docs, ByteTokenizer(files[0]), PieceTokenizer(files[1])), new_output_path(spark, "aligned"))
-    found = {r.doc_id: r for r in summarise_alignment(aligned).collect()}
+    tokenizers = ByteTokenizer(files[0]), PieceTokenizer(files[1])
+    found = {r.doc_id: r for r in summarise_alignment(docs, *tokenizers).collect()}
+    aligned = {r.doc_id: r for r in align_tokens(docs, *tokenizers).collect()}
 
     one = Tokenizer.from_file(files[0])
     one.encode_special_tokens = True
@@ -70,9 +70,10 @@ def test_summary_matches_a_plain_alignment(spark, files):
         expected = (sum(len(a) for a, _ in own), sum(len(b) for _, b in own), len(own), len(own), sum(links[p] == best[p[1]] for p in pairs),
                     sum(links[p] for p in pairs), hashlib.sha256(text.encode()).hexdigest() if own else "")
         assert tuple(found[i])[1:] == expected, i
+        assert (aligned[i].a, aligned[i].b) == ([x for a, _ in own for x in a], [x for _, b in own for x in b])
+        assert (aligned[i].a_sizes, aligned[i].b_sizes) == ([len(a) for a, _ in own], [len(b) for _, b in own])
 
 
 def test_empty_table(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    aligned = align_tokens(docs, ByteTokenizer(files[0]), PieceTokenizer(files[1]))
-    assert summarise_alignment(aligned).collect() == []
+    assert summarise_alignment(docs, ByteTokenizer(files[0]), PieceTokenizer(files[1])).collect() == []
