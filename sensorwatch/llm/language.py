@@ -28,7 +28,9 @@ SWITCH = 12.0
 #: Features of letter runs, and the greatest difference that one word can make.
 FEATURES, MOST = 1 << 17, 8.0
 #: Words whose scores a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+#: Bytes of text labelled at a time.
+SLICE = 2 << 20
 
 #: First code point of ranges of letters, and their scripts.
 SCRIPTS = [
@@ -173,10 +175,10 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> Languages:
     return Languages(names, counts, scripts)
 
 
-def _label(batches: Iterator[pa.RecordBatch], languages: Languages, switch: float, spans: bool) -> Iterator[pa.RecordBatch]:
+def _label(batches: Iterator[pa.RecordBatch], languages: Languages, switch: float, spans: bool, learned: bool = False) -> Iterator[pa.RecordBatch]:
     names = [*languages.names, UNKNOWN]
     for batch in batches:
-        for part in slices(batch, "text", 12 << 20):
+        for part in slices(batch, "text", SLICE):
             found = [_WORD.findall((t.as_py() or "").lower()) for t in part.column("text")]
             first = np.cumsum([0, *map(len, found)])
             words = [w for x in found for w in x]
@@ -188,6 +190,8 @@ def _label(batches: Iterator[pa.RecordBatch], languages: Languages, switch: floa
             row = np.repeat(np.arange(part.num_rows), np.diff(first))
             letters = np.bincount(row * len(names) + label, size, part.num_rows * len(names)).reshape(part.num_rows, -1)
             total = letters.sum(axis=1)
+            if learned and languages.names:
+                letters = letters[:, :-1]
             best = np.where(total > 0, letters.argmax(axis=1), len(names) - 1)
             share = letters.max(axis=1) / np.maximum(total, 1)
             columns = [pa.array([names[i] for i in best], pa.string()), pa.array(share, pa.float64())]
@@ -201,17 +205,18 @@ def _label(batches: Iterator[pa.RecordBatch], languages: Languages, switch: floa
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in part.schema.names if c != "text"), *columns], names=[*(c for c in part.schema.names if c != "text"), "lang_pred", "score", "spans"][: part.num_columns - 1 + len(columns)])
 
 
-def label_languages(docs: DataFrame, languages: Languages, switch: float = SWITCH) -> DataFrame:
+def label_languages(docs: DataFrame, languages: Languages, switch: float = SWITCH, learned: bool = False) -> DataFrame:
     """Language of each whole text: ``doc_id``, ``lang_pred``, ``score`` and ``spans``.
 
     The language is that of most letters, and the score their share; ``und`` and 0 if a text is null or
-    has no letters. Words in a script that no learned language uses are ``und`` too. Spans name a language, their first word and their number of words. Rows with
+    has no letters. Words in a script that no learned language uses are ``und`` too; with ``learned`` they never decide, so that every
+    text with letters gets a learned language, at a score of 0 if none of its words belongs to one. Spans name a language, their first word and their number of words. Rows with
     equal ids are labelled each; other columns are ignored.
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(languages)
     schema = "doc_id bigint, lang_pred string, score double, spans array<struct<lang: string, first_word: int, n_words: int>>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda x: _label(x, model.value, switch, True), schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda x: _label(x, model.value, switch, True, learned), schema)
 
 
 def drop_unknown_language(docs: DataFrame, languages: Languages) -> DataFrame:
@@ -236,5 +241,5 @@ def held_out() -> Column:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of each document, learned from the labels of two thirds of them."""
     docs = read_table(spark, root, "documents")
-    labelled = label_languages(docs, learn_languages(docs.where(~held_out())))
+    labelled = label_languages(docs, learn_languages(docs.where(~held_out())), learned=True)
     return labelled.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")

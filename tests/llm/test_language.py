@@ -44,3 +44,5 @@ def test_texts_in_unlearned_scripts_are_unknown_and_stay_where_nothing_is_learne
     assert [tuple(s) for s in got[2].spans] == [("aa", 0, 2), ("und", 2, 1), ("aa", 3, 1)]
     assert {r.doc_id for r in drop_unknown_language(docs, languages).collect()} == {2}
     assert {r.doc_id for r in drop_unknown_language(docs, learn_languages(labelled.limit(0))).collect()} == {1, 2}
+    sure = {r.doc_id: (r.lang_pred, r.score) for r in label_languages(docs, languages, learned=True).collect()}
+    assert sure == {1: ("aa", 0), 2: ("aa", 14 / 17), 3: ("und", 0), 4: ("und", 0)}
