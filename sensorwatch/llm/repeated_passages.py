@@ -6,10 +6,9 @@ shard of documents, and all documents stream through the automata of their shard
 which locate every occurrence.
 
 Only fixed-size hashes cross the network while passages are confirmed: each window is
-filed under its anchor, the least hash among its runs of ``ANCHOR`` words, so equal
-windows always meet and neighbouring windows mostly share one record. A window is
-identified by its own 64-bit hash beside that of its anchor, so that even a billion different
-windows around one frequent phrase stay apart.
+filed in the bucket of its anchor, the least hash among its runs of ``ANCHOR`` words, so equal
+windows always meet and neighbouring windows mostly share one record. Within its bucket a
+window is identified by its own 64-bit hash.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ PATTERN_WINDOWS, WORD_CHARS = 52, 64
 #: Stands for a missing id: later than every document.
 NO_ID = np.iinfo(np.int64).max
 
-_WINDOWS = "bucket int, shard array<int>, row array<bigint>, doc array<bigint>, of array<int>, word array<int>, anchor binary, window binary"
+_WINDOWS = "bucket int, shard array<int>, row array<bigint>, doc array<bigint>, of array<int>, word array<int>, length array<int>, window binary"
 _REPEATS = "shard int, row array<bigint>, word array<int>, owner array<bigint>"
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint"
 
@@ -68,11 +67,11 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> It
                 own = order[edges[b] : edges[b + 1]]
                 texts, of = np.unique(text[own], return_inverse=True)
                 new = np.ones(len(own), bool)
-                new[1:] = (least[own][1:] != least[own][:-1]) | (np.diff(text[own]) != 0) | (np.diff(word[own]) != 1)
+                new[1:] = (np.diff(text[own]) != 0) | (np.diff(word[own]) != 1)
                 starts = np.flatnonzero(new)
-                rows.append((int(b), shard[texts], row[texts], doc[texts], of[starts].astype(np.int32), word[own][starts].astype(np.int32), np.column_stack((least[own][starts], np.diff(np.append(starts, len(own))).astype(np.uint64))).tobytes(), full[own].tobytes()))
-            names = ("bucket", "shard", "row", "doc", "of", "word", "anchor", "window")
-            kinds = (pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary(), pa.binary())
+                rows.append((int(b), shard[texts], row[texts], doc[texts], of[starts].astype(np.int32), word[own][starts].astype(np.int32), np.diff(np.append(starts, len(own))).astype(np.int32), full[own].tobytes()))
+            names = ("bucket", "shard", "row", "doc", "of", "word", "length", "window")
+            kinds = (pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
 
@@ -85,14 +84,13 @@ def _repeats(group: pa.Table) -> pa.Table:
     sizes = np.array([len(x) for x in group.column("doc")])
     runs = np.array([len(x) for x in group.column("of")])
     of = flat("of") + np.repeat(np.cumsum(sizes) - sizes, runs)
-    anchor = np.frombuffer(b"".join(group.column("anchor").to_pylist()), np.uint64).reshape(-1, 2)
     window = np.frombuffer(b"".join(group.column("window").to_pylist()), np.uint64)
-    length = anchor[:, 1].astype(np.int64)
-    of, key = np.repeat(of, length), np.repeat(anchor[:, 0], length)
+    length = flat("length").astype(np.int64)
+    of = np.repeat(of, length)
     word = np.repeat(flat("word") - (np.cumsum(length) - length), length) + np.arange(len(window))
-    order = np.lexsort((doc[of], window, key))
+    order = np.lexsort((doc[of], window))
     new = np.ones(len(order), bool)
-    new[1:] = (np.diff(key[order]) != 0) | (np.diff(window[order]) != 0)
+    new[1:] = np.diff(window[order]) != 0
     owner = doc[of][order][new][np.cumsum(new) - 1]
     later = owner < doc[of][order]
     of, word, owner = of[order][later], word[order][later], owner[later]
