@@ -3,8 +3,8 @@
 A sketch takes the ``KEPT`` least of a document's shingles (runs of five words, told
 apart by occurrence) under one random order and keeps them in text order. Documents that share a
 sketch therefore share words and their order. Candidates are verified by aligning their
-shingles. Where many documents share a sketch, a few pairs of each are tried first; then all
-pairs that no links join yet are compared, block against block.
+shingles. Each document is first compared with one that opens a group of equal sketches. Only groups
+that these links leave open are searched further: all pairs of small ones, and large ones block against block.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from sensorwatch.sources.tables import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES, KEPT = 20, 2
-#: Documents of one sketch that are compared in a random order, each with the next few and with the first of all.
-GROUP, NEIGHBOURS = 1000, 4
+#: Documents of one sketch whose pairs are listed; larger groups are compared in blocks.
+SMALL = 8
 #: Documents of one sketch that are compared with as many others in one task.
 BLOCK = 1000
 #: Classes in which shingles are counted, to bound what two documents can share.
@@ -127,31 +127,38 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _candidates(sketched: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` that share a sketch and whose lengths allow the similarity, with the number of times they met.
-
-    All pairs of a small group are taken. In a large one each document meets the first
-    and its next neighbours in an order that differs from sketch to sketch. A group may be large because unlike
-    documents hold one passage; alike ones among them then meet by sketches that reach beyond the passage.
-    """
-    rows = sketched.select("doc_id", "n", F.explode("sketches").alias("sketch")).withColumn("turn", F.xxhash64("doc_id", "sketch"))
-    groups = rows.groupBy("sketch").agg(F.count("*").alias("size"), F.min_by(F.struct("doc_id", "n"), "turn").alias("first")).where("size > 1")
-    parts = rows.join(groups, "sketch").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP))).drop("size")
-    order = Window.partitionBy("sketch", "part").orderBy("turn", "doc_id")
-    near = F.array("first", *(F.lag(F.struct("doc_id", "n"), k).over(order) for k in range(1, NEIGHBOURS + 1)))
-    pairs = parts.repartition("sketch", "part").withColumn("near", near).select("doc_id", "n", F.explode("near").alias("other")).where("other.doc_id <> doc_id")
-    pairs = pairs.where(F.least("n", "other.n") >= similarity * F.greatest("n", "other.n"))
-    return pairs.groupBy(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).agg(F.count("*").alias("shared"))
+def _first_meetings(sketched: DataFrame, similarity: float) -> DataFrame:
+    """For each document ``b`` one other, ``a``: of the first documents of its sketches' groups, the one it shares most sketches with."""
+    rows = sketched.select("doc_id", "n", F.explode("sketches").alias("sketch"))
+    firsts = rows.groupBy("sketch").agg(F.count("*").alias("size"), F.min(F.struct("doc_id", "n")).alias("first")).where("size > 1").drop("size")
+    met = rows.join(firsts, "sketch").where("doc_id <> first.doc_id").where(F.least("n", "first.n") >= similarity * F.greatest("n", "first.n"))
+    met = met.groupBy(F.col("doc_id").alias("b"), F.col("first.doc_id").alias("a")).agg(F.count("*").alias("shared"))
+    return met.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")).select("a", "b")
 
 
 def _open_groups(sketched: DataFrame, joined: DataFrame) -> DataFrame:
-    """Documents of each large group that links do not join into one, once for each pair of blocks they belong to."""
-    rows = sketched.select("doc_id", "sketches").join(joined.toDF("doc_id", "component"), "doc_id", "left")
-    rows = rows.select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode("sketches").alias("sketch"))
-    groups = rows.groupBy("sketch").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-    groups = groups.where((F.col("size") > NEIGHBOURS + 2) & (F.col("low") < F.col("high")))
+    """Documents of each sketch's group that links do not join into one, with the group's size."""
+    rows = sketched.select("doc_id", "n", "sketches").join(joined.toDF("doc_id", "component"), "doc_id", "left")
+    rows = rows.select("doc_id", "n", F.coalesce("component", "doc_id").alias("component"), F.explode("sketches").alias("sketch"))
+    groups = rows.groupBy("sketch").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return rows.join(groups.select("sketch", "size"), "sketch")
+
+
+def _small_groups(opened: DataFrame, tried: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a`` < ``b`` of different components that meet in a small group and have not been tried."""
+    rows = opened.where(F.col("size") <= SMALL)
+    pairs = rows.alias("x").join(rows.alias("y"), "sketch").where("x.doc_id < y.doc_id AND x.component <> y.component")
+    pairs = pairs.where(F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n")).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    return pairs.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+
+
+def _large_groups(opened: DataFrame, joined: DataFrame) -> DataFrame:
+    """Documents of each large group that is still open, once for each pair of blocks they belong to."""
+    rows = opened.where(F.col("size") > SMALL).select("sketch", "size", "doc_id").join(joined.toDF("doc_id", "component"), "doc_id", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "doc_id"))
+    still = rows.groupBy("sketch").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("sketch")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    rows = rows.join(groups, "sketch").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    rows = rows.join(still, "sketch").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     return rows.select("sketch", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "component")
 
@@ -193,8 +200,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
     stay alone (a null id has a null group).
 
     Different words count as equal once in 65,536 times, which can matter only to a pair at the very limit.
-    Candidates are verified in turns: first the most alike of each document, then the rest, but for
-    pairs that earlier links already join. At last all other pairs of large groups are compared.
+    Pairs that earlier links already join are not compared again.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -205,32 +211,26 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
     copies = words.groupBy("content").agg(F.min("doc_id").alias("first"))
     firsts = words.join(copies, "content").where("doc_id = first").dropDuplicates(["doc_id"])
     sketched = firsts.where("sketches IS NOT NULL")
-    left = save(_candidates(sketched, similarity), "candidates")
-    of_pairs = left.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     coded = texts.where("doc_id IS NOT NULL").mapInArrow(_codes, "doc_id bigint, codes binary")
-    codes = save(coded.join(of_pairs, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "codes")
+    codes_of = lambda ids: coded.join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        codes = save(codes_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "codes")
+        texts = pairs.join(codes.toDF("a", "left"), "a").join(codes.toDF("b", "right"), "b").select("a", "b", "left", "right")
+        return save(texts.mapInArrow(lambda x: _verify(x, similarity), "a bigint, b bigint"), "links")
+
     links = words.join(copies, "content").where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    joined = None
-    for first in (True, False):
-        chosen = left
-        if first:
-            best = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
-            left = left.withColumn("rank", F.row_number().over(best))
-            chosen = left.where("rank = 1")
-        pairs = chosen.join(codes.toDF("a", "left"), "a").join(codes.toDF("b", "right"), "b").select("a", "b", "left", "right")
-        found = save(pairs.mapInArrow(lambda x: _verify(x, similarity), "a bigint, b bigint"), "links")
-        links = links.union(found)
-        joined = components(links)
-        if first:
-            left = left.where("rank > 1").drop("rank")
-            left = left.join(joined.toDF("a", "of_a"), "a", "left").join(joined.toDF("b", "of_b"), "b", "left")
-            left = save(left.where("of_a IS NULL OR of_b IS NULL OR of_a <> of_b").select("a", "b", "shared"), "candidates")
-            if left.isEmpty():
-                break
+    tried = save(_first_meetings(sketched, similarity), "candidates")
+    links = links.union(verified(tried))
+    joined = components(links)
     opened = save(_open_groups(sketched, joined), "open-groups")
-    if not opened.isEmpty():
-        codes = coded.join(opened.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        found = opened.join(codes, "doc_id").groupBy("sketch", "i", "j").applyInArrow(lambda x: _compare(x, similarity), "a bigint, b bigint")
+    pairs = save(_small_groups(opened, tried, similarity), "candidates")
+    if not pairs.isEmpty():
+        links = links.union(verified(pairs))
+        joined = components(links)
+    large = save(_large_groups(opened, joined), "large-groups")
+    if not large.isEmpty():
+        found = large.join(codes_of(large.select("doc_id")), "doc_id").groupBy("sketch", "i", "j").applyInArrow(lambda x: _compare(x, similarity), "a bigint, b bigint")
         joined = components(links.union(save(found, "links")))
     groups = rows.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return groups.select("doc_id", F.coalesce("component", "doc_id").alias("group_id"), F.col("n").alias("n_shingles"))
@@ -242,13 +242,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     The one with the least id stays; of rows that repeat an id, any one. Rows without an id stay.
     """
     groups = near_duplicates(docs, similarity)
+    own = [f"`{c}`" for c in docs.columns]
     extra = groups.where("doc_id <> group_id").select("doc_id").distinct()
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(extra, "doc_id", "left_anti").select(*own)
     if repeated.isEmpty():
         return kept
-    again = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(again)
+    again = kept.join(repeated, "doc_id", "left_semi").select(*own).dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*own).union(again)
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

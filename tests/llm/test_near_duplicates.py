@@ -63,7 +63,7 @@ def test_groups_equal_brute_force(spark):
                 a, b = find(i), find(j)
                 up[max(a, b)] = min(a, b)
     up[find(texts.index("Two, words!"))] = texts.index("two words")
-    docs = spark.createDataFrame([(i, t, "c") for i, t in enumerate(texts)] + [(None, texts[0], "c"), (3, texts[3], "c")], "doc_id bigint, text string, component string")
+    docs = spark.createDataFrame([(i, t, "c") for i, t in enumerate(texts)] + [(None, texts[0], "c"), (3, texts[3], "c")], "doc_id bigint, text string, `component.x` string")
     rows = near_duplicates(docs).collect()
     assert len(rows) == len(texts) + 2
     assert {r.doc_id: r.group_id for r in rows if r.doc_id is not None} == {i: find(i) for i in range(len(texts))}
