@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorwatch.operators.features import drop_incomplete, series_features
 from sensorwatch.operators.labels import label_anomalies
 from sensorwatch import constants as K
+from sensorwatch.plans.features import turbine_power_curve, wind_bin
 from sensorwatch.session import new_output_path, write_table
 from sensorwatch.sources import exports as X
 from sensorwatch.sources.tables import read_table
@@ -45,6 +46,22 @@ def ingest_scada_exports(spark: SparkSession, root: str) -> DataFrame:
     return load_exports(exports(spark, root), new_output_path(spark, "scada_export_rows"))
 
 
+def with_model_curve(rows: DataFrame, turbines: DataFrame, curve: DataFrame) -> DataFrame:
+    """``rows`` with the theoretical power that ``curve`` gives for the turbine's model and the wind, null where it has none."""
+    models = turbines.select("turbine_id", "model_code").dropDuplicates(["turbine_id"])
+    expected = curve.select("model_code", "wind_bin", F.col("median_power_kw").alias(K.THEORETICAL))
+    binned = rows.drop(K.THEORETICAL).withColumn("wind_bin", wind_bin(F.col(K.WIND))).join(models, "turbine_id", "left")
+    return binned.join(expected, ["model_code", "wind_bin"], "left").select(rows.columns)
+
+
+def recover_curveless_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Load the exports rejected for lacking the theoretical power, taken instead from the empirical curve of the turbine's model."""
+    required = [c for c in K.REQUIRED_EXPORT_COLUMNS if c != K.THEORETICAL]
+    rows = X.typed_rows(X.curveless(exports(spark, root)), required)
+    curve = write_table(turbine_power_curve(spark, root), new_output_path(spark, "power_curve"))
+    return write_table(with_model_curve(rows, read_table(spark, root, "turbines"), curve), new_output_path(spark, "recovered_export_rows"))
+
+
 LABELED_EXPORT_COLUMNS = [
     "file_id", "line_no", "turbine_id", "timestamp", K.WIND, K.POWER, K.THEORETICAL, *K.FEATURE_COLUMNS, "anomaly",
 ]

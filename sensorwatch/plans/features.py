@@ -7,7 +7,7 @@ under the session's output folder and return the table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch import constants as K
@@ -186,12 +186,15 @@ def telemetry_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return R.quality_report(readings(spark, root), read_table(spark, root, "turbines"))
 
 
+def wind_bin(wind: Column) -> Column:
+    """The largest multiple of 0.5 not above the wind; null if it is null, NaN or infinite."""
+    # Beyond 2^52 every double is a multiple of 0.5, and twice its value may not fit a bigint.
+    return F.when(F.abs(wind) < 2.0**52, F.floor(wind * 2) / 2).when(F.abs(wind) < float("inf"), wind)
+
+
 def turbine_power_curve(spark: SparkSession, root: str) -> DataFrame:
     """Median power per turbine model and half metre per second of wind, a stand-in for a missing power curve."""
     models = read_table(spark, root, "turbines").where("model_code IS NOT NULL").select("turbine_id", "model_code")
-    wind = F.col(K.WIND)
-    # Beyond 2^52 every double is a multiple of 0.5, and twice its value may not fit a bigint.
-    wind_bin = F.when(F.abs(wind) < 2.0**52, F.floor(wind * 2) / 2).otherwise(wind)
-    rows = labeled_rows(spark, root).where(F.abs(wind) < float("inf")).join(models, "turbine_id")
-    curve = grouped_quantile(rows.withColumn("wind_bin", wind_bin), ["model_code", "wind_bin"], K.POWER, 0.5, width=1.0)
+    rows = labeled_rows(spark, root).withColumn("wind_bin", wind_bin(F.col(K.WIND))).where("wind_bin IS NOT NULL").join(models, "turbine_id")
+    curve = grouped_quantile(rows, ["model_code", "wind_bin"], K.POWER, 0.5, width=1.0)
     return curve.withColumnRenamed("quantile", "median_power_kw")

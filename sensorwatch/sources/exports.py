@@ -18,9 +18,12 @@ from sensorwatch.functions.timeparse import parse_logger_time
 
 
 def with_structure(exports: DataFrame) -> DataFrame:
-    """Add ``_lines`` (all lines), ``_header`` (raw header fields) and ``_names`` (normalised names)."""
+    """Add ``_lines`` (all lines), ``_header`` (raw header fields) and ``_names`` (normalised names).
+
+    The header of an empty file is one empty field.
+    """
     s = exports.withColumn("_lines", text_lines("content"))
-    s = s.withColumn("_header", csv_fields(F.element_at("_lines", 1)))
+    s = s.withColumn("_header", csv_fields(F.coalesce(F.try_element_at("_lines", F.lit(1)), F.lit(""))))
     return s.withColumn("_names", F.transform("_header", normalize_header))
 
 
@@ -91,3 +94,9 @@ def typed_rows(exports: DataFrame, required: Sequence[str] = K.REQUIRED_EXPORT_C
         parse_logger_time(dt).alias("timestamp"),
         *[parse_measure(_field(F.col("_f"), names, m)).alias(m) for m in (K.WIND, K.POWER, K.THEORETICAL)],
     )
+
+
+def curveless(exports: DataFrame) -> DataFrame:
+    """Files that fail the schema check only because the theoretical power is missing."""
+    check = schema_check(exports).where((F.size("colliding_columns") == 0) & (F.col("missing_columns") == F.array(F.lit(K.THEORETICAL))))
+    return exports.join(check.select("file_id"), "file_id", "left_semi")

@@ -5,6 +5,7 @@ import os
 import re
 
 from sensorwatch.functions.timeparse import LOGGER_TIME_PATTERN
+from sensorwatch.plans.exports import with_model_curve
 from sensorwatch.sources import exports as X
 from sensorwatch.streaming.exports import run_export_stream
 
@@ -104,3 +105,24 @@ def test_export_stream_equals_batch_after_restart(spark, data_dir, scratch):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).select("file_id").collect()
     assert sorted(r[0] for r in quarantined) == sorted(
         r["file_id"] for r in X.schema_check(df).filter("status = 'rejected'").collect())
+
+
+def test_an_empty_file_is_rejected_and_stops_no_other(spark):
+    good = "Date/Time,Wind Speed m/s,LV ActivePower kW,Theoretical Power Curve kWh\n01 03 2024 00:00,5,1,2\n"
+    raw = spark.createDataFrame([(1, 7, "a.csv", ""), (2, 7, "b.csv", good), (3, 7, "c.csv", "\n")], "file_id long, turbine_id long, file_name string, content string")
+    assert {r.file_id: (r.status, r.missing_columns) for r in X.schema_check(raw).collect()} == {1: ("rejected", sorted(REQUIRED)), 2: ("ok", []), 3: ("rejected", sorted(REQUIRED))}
+    assert [r.file_id for r in X.typed_rows(raw).collect()] == [2]
+    assert X.header_fields(raw).where("file_id <> 2").count() == X.column_types(raw).where("file_id <> 2").count() == 2
+
+
+def test_curveless_files_take_their_power_from_the_model_curve(spark):
+    head = "Wind Speed m/s,Date/Time,LV ActivePower kW"
+    files = [(1, 7, f"{head}\n5.2,01 03 2024 00:00,1\n5.2,bad,\nNaN,,3\n-0.2,,4\n9,,5"), (2, 8, f"{head}\n5.4,,1"), (3, 9, f"{head}\n5.4,,1"),
+             (4, 7, f"{head},lv activepower kw\n5,,1,1"), (5, 7, f"{head},Theoretical Power Curve kWh\n5,,1,1"), (6, 7, "Wind Speed m/s,Date/Time\n5,")]
+    raw = spark.createDataFrame([(i, t, "x.csv", c) for i, t, c in files], "file_id long, turbine_id long, file_name string, content string")
+    turbines = spark.createDataFrame([(7, "M1"), (8, None)], "turbine_id long, model_code string")
+    curve = spark.createDataFrame([("M1", 5.0, 410.0), ("M1", -0.5, 0.0), ("M2", 9.0, 1.0)], "model_code string, wind_bin double, median_power_kw double")
+    rows = with_model_curve(X.typed_rows(X.curveless(raw), REQUIRED[:3]), turbines, curve)
+    assert rows.columns == X.typed_rows(raw).columns
+    found = {(r.file_id, r.line_no): r.theoretical_power_curve_kwh for r in rows.collect()}
+    assert found == {(1, 1): 410.0, (1, 2): 410.0, (1, 3): None, (1, 4): 0.0, (1, 5): None, (2, 1): None, (3, 1): None}
