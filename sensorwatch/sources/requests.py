@@ -3,17 +3,21 @@
 A body that is not valid JSON is ``malformed``; valid JSON that is not an object with
 a ``data`` array is ``no_data``. A record is complete when all ten model features hold
 JSON numbers (integers count); key order and extra keys do not matter and keys match
-exactly. A feature that is missing, NULL or text reads as NULL.
+exactly. A feature that is missing, NULL or text reads as NULL. Where an object repeats a
+key, its last value counts.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorwatch import constants as K
+from sensorwatch.session import ship_package
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -40,9 +44,29 @@ def complete_record(element: Column, features: Sequence[str] = K.MODEL_FEATURES)
     return cond
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def single_keys(bodies: pd.Series) -> pd.Series:
+    """Valid JSON rewritten with the last value of each repeated key; null for anything else."""
+
+    def rewrite(body: str | None) -> str | None:
+        try:
+            return None if body is None else json.dumps(json.loads(body, parse_constant=_no_constant))
+        except (ValueError, RecursionError):
+            return None
+
+    return bodies.map(rewrite)
+
+
 def with_parsed_body(requests: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``_json`` (the parsed body, NULL when malformed) and ``_data`` (the data array, NULL when absent)."""
+    ship_package(requests.sparkSession)
+    # The variant parser refuses repeated keys, so only the few bodies that it refuses are looked at again.
     parsed = requests.withColumn("_json", F.try_parse_json(F.col(body_col)))
+    again = F.pandas_udf(single_keys, "string")(F.when(F.col("_json").isNull(), F.col(body_col)))
+    parsed = parsed.withColumn("_json", F.coalesce("_json", F.try_parse_json(again)))
     return parsed.withColumn("_data", F.try_variant_get(F.col("_json"), "$.data", "array<variant>"))
 
 

@@ -50,6 +50,14 @@ def test_records_and_status(spark):
                       5: ("no_data", 0, 0), 6: ("malformed", 0, 0), 7: ("sound", 1, 0)}
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    twice = json.dumps({"data": [SAMPLE]}).replace('"hour": 5', '"hour": 9, "hour": 5')
+    bodies = [twice, '{"data": [1], "data": []}', '{"data": [NaN], "data": [1]}', '{"a": 1, "a": 2', None]
+    req = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string").selectExpr("*", "'c' AS client_id")
+    assert {r.request_id: r.status for r in Q.request_status(req).collect()} == {0: "sound", 1: "empty", 2: "malformed", 3: "malformed", 4: "malformed"}
+    assert [r.hour for r in Q.json_records(req).collect()] == [5.0]
+
+
 def test_answers_match_row_scoring(spark, data_dir):
     model = load_production_forest(spark, os.path.join(data_dir, "sf0.001"))
     out = {r["request_id"]: r for r in scoring.answer_requests(_bodies(spark), model).collect()}
