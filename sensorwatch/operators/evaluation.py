@@ -139,7 +139,8 @@ class Evaluation:
 
     ``rows`` holds the series keys, the order columns, ``label`` and ``score``, plus
     the group columns when metrics are reported per group (the curve and threshold
-    are then computed per group; segments always stay within one series).
+    are then computed per group; segments always stay within one series). A ``threshold``
+    found on other rows replaces the best one of these rows in all flags.
 
     The rows are indexed within their series once (position ``_idx`` and the running
     count of label-0 rows ``_zeros``, which identifies label-1 runs) and written as a
@@ -154,7 +155,9 @@ class Evaluation:
         time_col: str = "timestamp",
         tiebreak: Sequence[str] = ("reading_id",),
         null_without_both_classes: bool = True,
+        threshold: float | None = None,
     ):
+        self.threshold = threshold
         self.group_cols = list(group_cols)
         self.series_keys = list(series_keys)
         self.time_col = time_col
@@ -191,7 +194,9 @@ class Evaluation:
         return row.asDict() if row is not None else dict.fromkeys(keys)
 
     def with_threshold(self) -> DataFrame:
-        """Indexed rows with the group's best threshold attached as ``best_threshold``."""
+        """Indexed rows with ``best_threshold``: the given threshold or else the group's best one."""
+        if self.threshold is not None:
+            return self.base.withColumn("best_threshold", F.lit(float(self.threshold)))
         if self.group_cols:
             return self.base.join(self.ranking.select(*self.group_cols, "best_threshold"), on=self.group_cols)
         return self.base.withColumn("best_threshold", F.lit(self._pooled_ranking["best_threshold"]).cast("double"))

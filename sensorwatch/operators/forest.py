@@ -1,8 +1,7 @@
 """Isolation Forest: growing trees on a Spark-drawn sample and scoring rows in Arrow batches.
 
-Fitting: every tree's sample is drawn by hash rank (``xxhash64(seed, tree, key)``) from
-a pool of rows with the lowest ``xxhash64(seed, key)``, so the model does not depend on
-how the data is partitioned and the whole table is never multiplied by the number of
+Fitting: every tree's sample is drawn by hashes of (seed, tree, key), so the model does not
+depend on how the data is partitioned, and the whole table is never multiplied by the number of
 trees. Trees are grown by ``groupBy(tree_id).applyInPandas`` from a generator seeded by
 (seed, tree). A node with one row, only equal rows or at the depth cap is a leaf;
 otherwise it splits a feature that varies among its rows at a uniform point between
@@ -165,24 +164,24 @@ def forest_scores(
 NODE_SCHEMA = "tree_id int, node_id bigint, depth int, feature_index int, split double, n_rows int"
 
 
-def _hash_cut(fraction: float) -> int:
-    """Signed 64-bit value below which a uniform 64-bit hash falls with the given probability."""
-    if fraction >= 1.0:
-        return 2**63 - 1
-    return int(-(2**63) + fraction * 2**64)
-
-
 def sample_for_trees(vectors: DataFrame, key: str, n_rows: int, n_trees: int, sample_size: int, seed: int) -> DataFrame:
     """Rows (tree_id, key, features) with each tree's ``min(sample_size, n)`` distinct rows.
 
-    Each row draws the trees that it may serve by hash, so only about three times the
-    sample leaves the scan, whatever the size of the table; the least hashes of a tree are kept.
+    Each tree draws about three times its sample and keeps the rows with the least hashes. Whether a row is drawn is independent from tree
+    to tree, so the first tree that draws it follows from a single hash (the gap between draws is
+    geometric). Most rows of a large table skip all trees that way; only the others are hashed for each later tree.
     """
     psi = min(sample_size, n_rows)
-    cut = F.lit(_hash_cut(min(1.0, (3 * psi + 60) / max(n_rows, 1))))
-    rank = lambda tree: F.xxhash64(F.lit(seed), tree, F.col(key))
-    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: rank(tree) <= cut)
-    drawn = vectors.select(key, F.explode(trees).alias("tree_id")).withColumn("_h", rank(F.col("tree_id")))
+    share = (3 * psi + 60) / max(n_rows, 1)
+    uniform = lambda *cols: (F.xxhash64(F.lit(seed), *cols) / F.lit(2.0**64) + 0.5)
+    all_trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
+    if share < 1:
+        gap = F.log(F.greatest(uniform(F.lit("first"), key), F.lit(2.0**-64))) / math.log1p(-share)
+        rows = vectors.withColumn("_first", F.floor(F.least(gap, F.lit(float(n_trees))))).where(F.col("_first") < n_trees)
+        trees = F.filter(all_trees, lambda t: (t == F.col("_first")) | ((t > F.col("_first")) & (uniform(F.lit("later"), t, key) < share)))
+    else:
+        rows, trees = vectors, all_trees
+    drawn = rows.select(key, F.explode(trees).alias("tree_id")).withColumn("_h", F.xxhash64(F.lit(seed), "tree_id", key))
     w = Window.partitionBy("tree_id").orderBy("_h", key)
     kept = drawn.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= psi).select("tree_id", key)
     return reliable_checkpoint(kept.join(vectors.select(key, "features"), on=key))

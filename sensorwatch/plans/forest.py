@@ -16,7 +16,7 @@ from sensorwatch.operators.quantiles import approx_quantile_with_count, exact_qu
 from sensorwatch.operators.scaling import collect_scaler, feature_vector, fit_scaler, scaled_vector, complete_features
 from sensorwatch.plans.features import labeled_rows
 from sensorwatch.session import new_output_path, reliable_checkpoint, ship_package, write_table
-from sensorwatch.sources.models import SavedForest, load_production_forest, model_scaler, production_model_row
+from sensorwatch.sources.models import SavedForest, load_fitted_forest, load_production_forest, model_scaler, production_model_row
 
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -177,3 +177,41 @@ def iforest_detection_run(spark: SparkSession, root: str) -> DataFrame:
     report = Evaluation(scores.select("reading_id", "turbine_id", "timestamp", F.col("anomaly").alias("label"), "score"))
     write_table(report.report(), f"{out}/evaluation_report")
     return scores.select("reading_id", "turbine_id", "anomaly", "score", "flag")
+
+
+SPLIT_TIME = "2024-03-01 00:00:00"
+_BACKTEST = ("split string, n_rows bigint, n_anomalies bigint, threshold double, pr_auc double, roc_auc double, point_adjusted_f1 double, "
+             "avg_detection_latency_steps double")
+
+
+def backtest(labeled: DataFrame, split_time: str = SPLIT_TIME) -> DataFrame:
+    """Fit the forest and its threshold on the rows before ``split_time`` (UTC), then judge it on both sides of it.
+
+    The threshold is the one with the best F1 on the earlier rows; later labels reach neither it nor the scores. Segments end
+    with their split. Without earlier rows nothing can be fitted, and all but the counts is null.
+    """
+    spark = labeled.sparkSession
+    labeled = reliable_checkpoint(labeled)
+    early = F.col("timestamp") < F.to_timestamp(F.lit(split_time + "+00:00"))
+    counts = {s: labeled.where(c).agg(F.count("*"), F.count_if(F.col("anomaly") == 1)).first() for s, c in (("train", early), ("test", ~early))}
+    rows, threshold = [], None
+    if counts["train"][0]:
+        out = new_output_path(spark, "forest_backtest")
+        _, train = fit_and_save(labeled.where(early), out)
+        model = load_fitted_forest(spark, out)
+        test = score_with(labeled.where(~early), model.forest, model.feature_names, model.means, model.scales)
+        for split, scored in (("train", train), ("test", test)):
+            if counts[split][0]:
+                judged = Evaluation(scored.select("reading_id", "turbine_id", "timestamp", F.col("anomaly").alias("label"), "score"), threshold=threshold)
+                if split == "train":
+                    judged.threshold = threshold = judged.ranking.first()["best_threshold"]
+                r = judged.report().first()
+                rows.append((split, *counts[split], threshold, r.pr_auc, r.roc_auc, r.point_adjusted_f1, r.avg_detection_latency_steps))
+    elif counts["test"][0]:
+        rows.append(("test", *counts["test"], None, None, None, None, None))
+    return spark.createDataFrame(rows, _BACKTEST)
+
+
+def forest_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out evaluation of the isolation forest: fitted on the readings before March, judged on those before and after."""
+    return backtest(labeled_rows(spark, root))
