@@ -127,11 +127,16 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _first_meetings(sketched: DataFrame, similarity: float) -> DataFrame:
-    """For each document ``b`` one other, ``a``: of the first documents of its sketches' groups, the one it shares most sketches with."""
+def _grouped(sketched: DataFrame) -> DataFrame:
+    """Documents that share a sketch with others, once for each such sketch, with the first document of its group."""
     rows = sketched.select("doc_id", "n", F.explode("sketches").alias("sketch"))
-    firsts = rows.groupBy("sketch").agg(F.count("*").alias("size"), F.min(F.struct("doc_id", "n")).alias("first")).where("size > 1").drop("size")
-    met = rows.join(firsts, "sketch").where("doc_id <> first.doc_id").where(F.least("n", "first.n") >= similarity * F.greatest("n", "first.n"))
+    firsts = rows.groupBy("sketch").agg(F.count("*").alias("size"), F.min(F.struct("doc_id", "n")).alias("first")).where("size > 1")
+    return rows.join(firsts, "sketch").select("doc_id", "n", "first")
+
+
+def _first_meetings(grouped: DataFrame, similarity: float) -> DataFrame:
+    """For each document ``b`` one other, ``a``: of the first documents of its groups, the one it meets most often."""
+    met = grouped.where("doc_id <> first.doc_id").where(F.least("n", "first.n") >= similarity * F.greatest("n", "first.n"))
     met = met.groupBy(F.col("doc_id").alias("b"), F.col("first.doc_id").alias("a")).agg(F.count("*").alias("shared"))
     return met.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")).select("a", "b")
 
@@ -211,16 +216,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
     copies = words.groupBy("content").agg(F.min("doc_id").alias("first"))
     firsts = words.join(copies, "content").where("doc_id = first").dropDuplicates(["doc_id"])
     sketched = firsts.where("sketches IS NOT NULL")
+    grouped = save(_grouped(sketched), "groups")
     coded = texts.where("doc_id IS NOT NULL").mapInArrow(_codes, "doc_id bigint, codes binary")
-    codes_of = lambda ids: coded.join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    codes = save(coded.join(grouped.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "codes")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        codes = save(codes_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "codes")
         texts = pairs.join(codes.toDF("a", "left"), "a").join(codes.toDF("b", "right"), "b").select("a", "b", "left", "right")
         return save(texts.mapInArrow(lambda x: _verify(x, similarity), "a bigint, b bigint"), "links")
 
     links = words.join(copies, "content").where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    tried = save(_first_meetings(sketched, similarity), "candidates")
+    tried = save(_first_meetings(grouped, similarity), "candidates")
     links = links.union(verified(tried))
     joined = components(links)
     opened = save(_open_groups(sketched, joined), "open-groups")
@@ -230,7 +235,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
         joined = components(links)
     large = save(_large_groups(opened, joined), "large-groups")
     if not large.isEmpty():
-        found = large.join(codes_of(large.select("doc_id")), "doc_id").groupBy("sketch", "i", "j").applyInArrow(lambda x: _compare(x, similarity), "a bigint, b bigint")
+        found = large.join(codes, "doc_id").groupBy("sketch", "i", "j").applyInArrow(lambda x: _compare(x, similarity), "a bigint, b bigint")
         joined = components(links.union(save(found, "links")))
     groups = rows.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return groups.select("doc_id", F.coalesce("component", "doc_id").alias("group_id"), F.col("n").alias("n_shingles"))
