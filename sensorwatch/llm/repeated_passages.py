@@ -94,7 +94,7 @@ def _repeats(group: pa.Table) -> pa.Table:
     owner = doc[of][order][new][np.cumsum(new) - 1]
     later = owner < doc[of][order]
     of, word, owner = of[order][later], word[order][later], owner[later]
-    order = np.argsort(shard[of], kind="stable")
+    order = np.lexsort((word, of, shard[of]))
     of, word, owner = of[order], word[order], owner[order]
     edges = [0, *(np.flatnonzero(np.diff(shard[of])) + 1), len(of)] if len(of) else [0]
     cut = lambda x: [x[a:b] for a, b in zip(edges, edges[1:])]
