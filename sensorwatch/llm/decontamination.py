@@ -111,7 +111,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     def leaks(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch, "text", 8 << 20):
+                for part in slices(batch, "text", 2 << 20):
                     found = list(index.value.leaks(part.column("text"), coverage))
                     ids = part.column("doc_id")
                     yield pa.RecordBatch.from_arrays([
@@ -136,7 +136,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     def clean(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch, "text", 8 << 20):
+                for part in slices(batch, "text", 2 << 20):
                     keep = np.ones(part.num_rows, bool)
                     keep[[r for r, *_ in index.value.leaks(part.column("text"), coverage)]] = False
                     yield part.filter(pa.array(keep))

@@ -28,9 +28,9 @@ SWITCH = 12.0
 #: Features of letter runs, and the greatest difference that one word can make.
 FEATURES, MOST = 1 << 17, 8.0
 #: Words whose scores a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Bytes of text labelled at a time.
-SLICE = 2 << 20
+SLICE = 1 << 20
 
 #: First code point of ranges of letters, and their scripts.
 SCRIPTS = [

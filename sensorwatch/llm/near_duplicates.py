@@ -37,7 +37,7 @@ _SKETCHED = "doc_id bigint, content binary, n int, sketches array<bigint>"
 
 def _sketch(batches: Iterator[pa.RecordBatch], sketches: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text", 4 << 20):
+        for part in slices(batch, "text", 1 << 20):
             words = words_of(pc.utf8_lower(part.column("text")), NOT_ALPHANUMERIC)
             content = [hashlib.blake2b(words.hash[a:b].tobytes(), digest_size=16).digest() for a, b in zip(words.first, words.first[1:])]
             inside = np.flatnonzero(whole(words.first, SHINGLE))
@@ -110,7 +110,7 @@ def similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
 def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each text as 16-bit codes, a third of the text's size. A shingle holds five of them."""
     for batch in batches:
-        for part in slices(batch, "text", 4 << 20):
+        for part in slices(batch, "text", 1 << 20):
             words = words_of(pc.utf8_lower(part.column("text")), NOT_ALPHANUMERIC)
             codes = words.hash.astype(np.uint16)
             lists = [codes[a:b].tobytes() for a, b in zip(words.first, words.first[1:])]

@@ -10,7 +10,7 @@ import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Most words whose token counts a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 _WHOLE = -(10**15)
 
 
