@@ -186,6 +186,28 @@ def telemetry_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return R.quality_report(readings(spark, root), read_table(spark, root, "turbines"))
 
 
+def energy_loss(readings_df: DataFrame) -> DataFrame:
+    """Energy produced, expected and lost to rule-labelled anomalies, per turbine and UTC day.
+
+    Of readings that share a turbine and time only the newest counts, in features and labels too. Each row stands for ten minutes.
+    """
+    newest = R.series_rows(readings_df).groupBy("turbine_id", "timestamp").agg(F.max_by(F.struct("reading_id", *R.MEASURES), "reading_id").alias("r"))
+    rows = label_anomalies(drop_incomplete(series_features(newest.select("turbine_id", "timestamp", "r.*"))))
+    lost = F.when(F.col("anomaly") == 1, F.greatest(F.col(K.THEORETICAL) - F.col(K.POWER), F.lit(0.0))).otherwise(0.0)
+    return rows.groupBy("turbine_id", utc_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("anomaly") == 1).alias("n_fault_rows"),
+        (F.sum(K.POWER) / 6).alias("produced_kwh"),
+        (F.sum(K.THEORETICAL) / 6).alias("expected_kwh"),
+        (F.sum(lost) / 6).alias("fault_loss_kwh"),
+    )
+
+
+def fault_energy_loss(spark: SparkSession, root: str) -> DataFrame:
+    """What faults cost: energy produced, expected and lost to rule-labelled anomalies, per turbine and day."""
+    return energy_loss(readings(spark, root))
+
+
 def wind_bin(wind: Column) -> Column:
     """The largest multiple of 0.5 not above the wind; null if it is null, NaN or infinite."""
     # Beyond 2^52 every double is a multiple of 0.5, and twice its value may not fit a bigint.
