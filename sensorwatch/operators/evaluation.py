@@ -3,8 +3,8 @@
 * The precision-recall curve has one point per distinct score ``t`` for the rule
   "score >= t". Its running label counts are computed per (group, score bucket)
   with prefix sums of the bucket totals, so a curve with billions of distinct scores
-  never sits in one task; buckets come from approximate score quantiles and only
-  change how the work is split.
+  never sits in one task; buckets are the ranges of a range partitioning by score and
+  only change how the work is split.
 * Average precision is the step sum ``sum(pos_t / P * precision_t)``, ROC-AUC counts
   tied pairs one half, and the best F1 is ``2pr / (p + r + 1e-8)`` with the lowest
   threshold winning ties.
@@ -64,14 +64,8 @@ def score_curve(
         w = _sum_window(g, desc)
         cum = points.withColumn("tp", F.sum("pos").over(w)).withColumn("fp", F.sum("neg").over(w))
     else:
-        fractions = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = points.groupBy(*g).agg(F.percentile_approx("threshold", fractions, 10000).alias("_bounds"))
-        if g:
-            b = points.join(bounds, on=g)
-        else:
-            edges = bounds.first()["_bounds"]
-            b = points.withColumn("_bounds", F.array(*[F.lit(float(x)) for x in edges]))
-        b = b.withColumn("_bucket", F.size(F.filter("_bounds", lambda x: x > F.col("threshold")))).drop("_bounds")
+        # Written, so that a lost executor cannot change which bucket a point is in.
+        b = reliable_checkpoint(points.repartitionByRange(n_buckets, *g, desc).withColumn("_bucket", F.spark_partition_id()))
         totals = b.groupBy(*g, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
         before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         offsets = totals.select(
@@ -206,31 +200,30 @@ class Evaluation:
         t = self.with_threshold()
         return t.withColumn("flag", flag_column(F.col("score"), F.col("best_threshold"), inclusive))
 
-    def runs(self, inclusive: bool = False) -> DataFrame:
-        """Every maximal label-1 run of every series with its flag summary and ``closed`` marker."""
-        idx = self.flagged(inclusive)
+    def label_runs(self, rows: DataFrame | None = None, *aggregates: Column) -> DataFrame:
+        """Every maximal label-1 run of every series with its ``closed`` marker; needs no curve, as scores play no part."""
         keys = self.series_keys
         ends = self.base.groupBy(*keys).agg(F.max("_idx").alias("_series_last"))
         pos = F.col("_idx")
         runs = (
-            idx.filter(F.col("label") == 1)
+            (self.base if rows is None else rows).filter(F.col("label") == 1)
             .groupBy(*self.group_cols, *keys, "_zeros")
             .agg(
                 F.min(pos).alias("start_idx"),
-                F.max(pos).alias("_last_idx"),
+                (F.max(pos) + 1).alias("end_idx"),
                 F.count(F.lit(1)).alias("length"),
-                F.sum("flag").alias("n_flagged"),
-                F.min(F.when(F.col("flag") == 1, pos)).alias("first_flag_idx"),
                 F.min_by(self.tiebreak[0], pos).alias("start_reading_id"),
                 F.min_by(self.time_col, pos).alias("start_ts"),
                 F.max_by(self.time_col, pos).alias("end_ts"),
+                *aggregates,
             )
         )
-        return runs.join(ends, on=keys).select(
-            *self.group_cols, *keys, "_zeros", "start_idx", (F.col("_last_idx") + 1).alias("end_idx"), "length",
-            "n_flagged", "first_flag_idx", "start_reading_id", "start_ts", "end_ts",
-            (F.col("_last_idx") < F.col("_series_last")).alias("closed"),
-        )
+        return runs.join(ends, on=keys).withColumn("closed", F.col("end_idx") <= F.col("_series_last")).drop("_series_last")
+
+    def runs(self, inclusive: bool = False) -> DataFrame:
+        """The label-1 runs with the number of flags in each and the position of the first."""
+        first_flag = F.min(F.when(F.col("flag") == 1, F.col("_idx")))
+        return self.label_runs(self.flagged(inclusive), F.sum("flag").alias("n_flagged"), first_flag.alias("first_flag_idx"))
 
     def segments(self, inclusive: bool = False, close_trailing: bool = False) -> DataFrame:
         """Anomaly segments with detection: detected, latency (rows to the first flag)."""

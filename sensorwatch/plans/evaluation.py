@@ -59,7 +59,7 @@ def threshold_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def anomaly_segments(spark: SparkSession, root: str) -> DataFrame:
     """Closed runs of rule-labelled anomalies per turbine as half-open row ranges."""
-    seg = stand_in_evaluation(spark, root).segments()
+    seg = stand_in_evaluation(spark, root).label_runs().filter("closed")
     return seg.select("turbine_id", "start_idx", "end_idx", "length", "start_reading_id", "start_ts")
 
 

@@ -54,6 +54,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` unless an earlier run has written there; return the table read back."""
+    df.write.mode("ignore").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
     checkpoint_dir(df.sparkSession)

@@ -72,8 +72,8 @@ def _field(fields: Column, names: Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
-def typed_rows(exports: DataFrame, required: Sequence[str] = K.REQUIRED_EXPORT_COLUMNS) -> DataFrame:
-    """One typed row per data line of every file that passes the schema check."""
+def typed_rows(exports: DataFrame, required: Sequence[str] = K.REQUIRED_EXPORT_COLUMNS, extra: Sequence[str] = ()) -> DataFrame:
+    """One typed row per data line of every file that passes the schema check, with the file's ``extra`` columns."""
     s = with_structure(exports)
     names = F.col("_names")
     ok = F.lit(True)
@@ -81,9 +81,9 @@ def typed_rows(exports: DataFrame, required: Sequence[str] = K.REQUIRED_EXPORT_C
         ok = ok & F.array_contains(names, r)
     ok = ok & (F.size(F.array_distinct(names)) == F.size(names))
     data = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
-    lines = s.filter(ok).select("file_id", "turbine_id", "_names", F.posexplode(data).alias("_i", "_line"))
+    lines = s.filter(ok).select("file_id", "turbine_id", *extra, "_names", F.posexplode(data).alias("_i", "_line"))
     fields = csv_fields("_line")
-    with_fields = lines.select("file_id", "turbine_id", (F.col("_i") + 1).cast("int").alias("line_no"),
+    with_fields = lines.select("file_id", "turbine_id", *extra, (F.col("_i") + 1).cast("int").alias("line_no"),
                                F.col("_names"), fields.alias("_f"))
     dt = _field(F.col("_f"), names, "date_time")
     return with_fields.select(
@@ -93,6 +93,7 @@ def typed_rows(exports: DataFrame, required: Sequence[str] = K.REQUIRED_EXPORT_C
         dt.alias("date_time"),
         parse_logger_time(dt).alias("timestamp"),
         *[parse_measure(_field(F.col("_f"), names, m)).alias(m) for m in (K.WIND, K.POWER, K.THEORETICAL)],
+        *extra,
     )
 
 
