@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql import Window
 
 from sensorwatch import constants as K
 from sensorwatch.functions.timeparse import utc_date
-from sensorwatch.operators.evaluation import Evaluation
+from sensorwatch.operators.evaluation import Evaluation, ranking_metrics, score_curve
 from sensorwatch.operators.forest import Forest, collect_forest, fit_forest, forest_scores
 from sensorwatch.operators.quantiles import approx_quantile_with_count, exact_quantile, grouped_quantile
 from sensorwatch.operators.scaling import collect_scaler, feature_vector, fit_scaler, scaled_vector, complete_features
 from sensorwatch.plans.features import labeled_rows
-from sensorwatch.session import new_output_path, reliable_checkpoint, ship_package, write_table
-from sensorwatch.sources.models import SavedForest, load_fitted_forest, load_production_forest, model_scaler, production_model_row
+from sensorwatch.session import model_path, new_output_path, reliable_checkpoint, ship_package, write_table
+from sensorwatch.sources.models import (SavedForest, load_fitted_forest, load_production_forest, model_scaler, production_model_row, record_stages,
+                                        save_production_forest)
 
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -215,3 +217,47 @@ def backtest(labeled: DataFrame, split_time: str = SPLIT_TIME) -> DataFrame:
 def forest_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Held-out evaluation of the isolation forest: fitted on the readings before March, judged on those before and after."""
     return backtest(labeled_rows(spark, root))
+
+
+_PROMOTION = "model string, n_rows bigint, pr_auc double, roc_auc double, threshold double, n_flagged bigint, stage string"
+
+
+def judge_forest(labeled: DataFrame, model: SavedForest) -> tuple[float | None, float | None, int]:
+    """PR-AUC and ROC-AUC of the model's scores on ``labeled`` (null where a class is absent), and how many rows it flags."""
+    scored = score_with(labeled, model.forest, model.feature_names, model.means, model.scales)
+    scored = reliable_checkpoint(scored.select("score", F.col("anomaly").alias("label")))
+    ranking = ranking_metrics(score_curve(scored)).first()
+    return ranking["pr_auc"], ranking["roc_auc"], scored.where(F.col("score") > model.threshold).count()
+
+
+def promote_forest(spark: SparkSession, labeled: DataFrame, root: str, name: str, split_time: str = SPLIT_TIME) -> DataFrame:
+    """Fit a candidate on the rows before ``split_time`` (UTC), compare it with the production forest in ``root`` on the others, and promote the better.
+
+    Both are saved as versions of model ``name``; ``load_staged_forest`` finds the promoted one by name and stage, also in later
+    sessions. The candidate needs a higher PR-AUC: on a tie, or where it is null, the saved model stays. Without earlier rows
+    there is no candidate.
+    """
+    labeled = reliable_checkpoint(labeled)
+    early = F.col("timestamp") < F.to_timestamp(F.lit(split_time + "+00:00"))
+    later, run = labeled.where(~early), uuid.uuid4().hex[:12]
+    save_production_forest(spark, root, f"{model_path(spark, name)}/saved-{run}")
+    models = {"saved": load_fitted_forest(spark, f"{model_path(spark, name)}/saved-{run}")}
+    if not labeled.where(early).isEmpty():
+        fit_and_save(labeled.where(early), f"{model_path(spark, name)}/candidate-{run}")
+        models["candidate"] = load_fitted_forest(spark, f"{model_path(spark, name)}/candidate-{run}")
+    n = later.count()
+    found = {m: judge_forest(later, model) if n else (None, None, 0) for m, model in models.items()}
+    ours, theirs = found["saved"][0], found.get("candidate", (None,))[0]
+    best = "candidate" if ours is not None and theirs is not None and theirs > ours else "saved"
+    stages = {m: "production" if m == best else "archived" for m in models}
+    record_stages(spark, name, {f"{m}-{run}": stage for m, stage in stages.items()})
+    return spark.createDataFrame(
+        [(m, n, pr, roc, models[m].threshold, flagged, stages[m]) for m, (pr, roc, flagged) in found.items()], _PROMOTION)
+
+
+def forest_promotion(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Retrain the forest on the readings before March, compare it with the production model on the later ones, and promote the better.
+
+    Without a ``name`` for the model, a new one is made up.
+    """
+    return promote_forest(spark, labeled_rows(spark, root), root, name or f"isolation_forest-{uuid.uuid4().hex[:12]}")

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.operators.forest import Forest, collect_forest
-from sensorwatch.session import model_path
+from sensorwatch.session import model_path, write_table
 from sensorwatch.sources.tables import read_table
 
 MAX_WEIGHT_VALUES = 50_000_000
@@ -106,6 +106,35 @@ def load_named_forest(spark: SparkSession, name: str) -> SavedForest:
         raise KeyError(f"no fitted forest is saved as {name!r}") from e
 
 
+def save_production_forest(spark: SparkSession, root: str, folder: str) -> None:
+    """Copy the production isolation forest of the tables in ``root`` to ``folder``, where ``load_fitted_forest`` reads it."""
+    m = production_model_row(spark, root, "isolation_forest")
+    for table in ("feature_scalers", "forest_nodes"):
+        write_table(read_table(spark, root, table).filter(F.col("model_id") == m["model_id"]).drop("model_id").distinct(), f"{folder}/{table}")
+    row = read_table(spark, root, "detector_models").filter(F.col("model_id") == m["model_id"])
+    write_table(row.select("kind", "threshold", "contamination", "n_trees", "sample_size", "random_state"), f"{folder}/detector_model")
+
+
+def record_stages(spark: SparkSession, name: str, stages: dict[str, str]) -> None:
+    """Append one decision on the versions of model ``name``: the stage of each version, all as of now."""
+    rows = spark.createDataFrame(list(stages.items()), "version string, stage string").withColumn("decided_ts", F.current_timestamp())
+    rows.coalesce(1).write.mode("append").parquet(f"{model_path(spark, name)}/stages")
+
+
+def load_staged_forest(spark: SparkSession, name: str, stage: str = "production") -> SavedForest:
+    """The version of forest ``name`` that the newest decision put in ``stage``; a KeyError tells that there is none."""
+    try:
+        decisions = spark.read.parquet(f"{model_path(spark, name)}/stages")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise KeyError(f"no stages are recorded for {name!r}") from e
+    newest = decisions.filter(F.col("stage") == stage).orderBy(F.desc("decided_ts")).first()
+    if newest is None:
+        raise KeyError(f"no version of {name!r} is in stage {stage!r}")
+    return load_fitted_forest(spark, f"{model_path(spark, name)}/{newest['version']}")
+
+
 def load_fitted_autoencoder(spark: SparkSession, folder: str) -> SavedAutoencoder:
     """An autoencoder written by the training jobs: ``detector_model``, ``feature_scalers`` and ``autoencoder_weights``."""
     from sensorwatch.operators.scaling import collect_scaler
