@@ -66,10 +66,12 @@ class Benchmark:
         rows = np.searchsorted(words.first, at, "right") - 1
         edges = np.flatnonzero(np.diff(rows, prepend=-1, append=-1))
         for a, b in zip(edges, edges[1:]):
-            hits = np.repeat(low[a:b] - (np.cumsum(n[a:b]) - n[a:b]), n[a:b]) + np.arange(n[a:b].sum())
-            place = np.repeat(at[a:b], n[a:b])
+            # A seed that a text repeats is looked up once; its places are paired with those of one item at a time.
+            seeds, one, which = np.unique(low[a:b], return_index=True, return_inverse=True)
+            place, first = at[a:b][np.argsort(which, kind="stable")], np.concatenate(([0], np.cumsum(np.bincount(which))))
+            seed, hits = _ranges(seeds, n[a:b][one])
             order = np.argsort(self.item[hits], kind="stable")
-            hits, place = hits[order], place[order]
+            seed, hits = seed[order], hits[order]
             cuts = np.flatnonzero(np.diff(self.item[hits], prepend=-1, append=-1))
             for c, d in zip(cuts, cuts[1:]):
                 item = int(self.item[hits[c]])
@@ -78,12 +80,20 @@ class Benchmark:
                     covered[self.place[hits[c:d]] + j] = True
                 if covered.sum() < coverage * self.size[item]:
                     continue
-                found = tiles(self.place[hits[c:d]], place[c:d], self.seed)
+                hit, there = _ranges(first[seed[c:d]], np.diff(first)[seed[c:d]])
+                hit, there = hits[c:d][hit], place[there]
+                order = np.lexsort((hit, there))
+                found = tiles(self.place[hit[order]], there[order], self.seed)
                 share = sum(x for _, _, x in found) / self.size[item]
                 if share >= coverage:
                     yield int(rows[a]), item, float(share), len(found)
 
 
+def _ranges(start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ranges ``start`` to ``start + n``, each with the index of its range."""
+    return np.repeat(np.arange(len(n)), n), np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())
+
+
 def _normalised(texts: pa.Array) -> Words:
     return words_of(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
 
