@@ -244,17 +244,19 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, sketches: i
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One document of each group of near duplicates (see ``near_duplicates``), with all its columns.
 
-    The one with the least id stays; of rows that repeat an id, any one. Rows without an id stay.
+    The one with the least id stays. Rows that share an id but differ in text are documents of their own, and any one
+    of a group with such a row may stay. Of rows equal in id and text any one stays. Rows without an id stay.
     """
-    groups = near_duplicates(docs, similarity)
     own = [f"`{c}`" for c in docs.columns]
-    extra = groups.where("doc_id <> group_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(extra, "doc_id", "left_anti").select(*own)
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, "doc_id", "left_semi").select(*own).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*own).union(again)
+        extra = near_duplicates(docs, similarity).where("doc_id <> group_id").select("doc_id")
+        return docs.join(extra, "doc_id", "left_anti").select(*own)
+    rows = docs.select("doc_id", "text", F.struct(*own).alias("row")).join(repeated.withColumn("again", F.lit(True)), "doc_id", "left")
+    rows = rows.withColumn("doc_id", F.when(F.col("again"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")))
+    extra = near_duplicates(rows, similarity).where("doc_id <> group_id").select("doc_id").distinct()
+    kept = rows.join(extra, "doc_id", "left_anti")
+    return kept.where("again IS NULL").union(kept.where("again").dropDuplicates(["doc_id"])).select("row.*")
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -99,3 +99,12 @@ def test_edited_copies_are_found_that_are_alike_only_to_their_original(spark, mo
     monkeypatch.setattr(module, "BLOCK", 70)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert {r.group_id for r in near_duplicates(docs).collect()} == {0}
+
+
+def test_unlike_documents_that_share_an_id_all_stay(spark):
+    rows = [(1, "one two three four five six"), (1, "some other text of seven plain words"), (1, "one two three four five six"), (0, "one two three four five six"),
+            (2, None), (2, ""), (3, "a text that only this row holds"), (None, "x"), (None, "x")]
+    kept = drop_near_duplicates(spark.createDataFrame([(*r, "e") for r in rows], "doc_id bigint, text string, `row` string"))
+    assert kept.columns == ["doc_id", "text", "row"]
+    texts = sorted((r.text or "") for r in kept.collect())
+    assert texts == sorted(["one two three four five six", rows[1][1], "", "", rows[6][1], "x", "x"])
