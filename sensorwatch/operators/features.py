@@ -8,9 +8,9 @@ so a dropped row still counts in its neighbours' frames.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorwatch import constants as K
@@ -28,18 +28,21 @@ def series_features(
     rated_power: float = K.RATED_POWER_KW,
     block_rows: int = K.BLOCK_ROWS,
     keep_position: bool = False,
+    more_frames: Callable[[WindowSpec], Mapping[str, Column]] = lambda w: {},
 ) -> DataFrame:
     """Add the ten feature columns to every series row, dropping nothing.
 
     ``series`` holds one row per reading with a non-null ``time_col`` and the three
     measures. The frames are evaluated per (series, block) so no task holds more
-    than ``block_rows + long_rows`` rows of one series.
+    than ``block_rows + long_rows`` rows of one series. ``more_frames`` names further
+    columns to compute over the ordered series; they too may look back ``long_rows`` rows.
     """
     keys = list(keys)
     indexed = index_series(series, keys, time_col, list(tiebreak))
     blocked = lookback_blocks(indexed, keys, "_idx", max(long_rows, short_rows, 1), block_rows)
     w = block_window(keys)
     power = F.col(K.POWER)
+    more = more_frames(w)
     framed = blocked.select(
         *series.columns,
         "_idx",
@@ -49,6 +52,7 @@ def series_features(
         F.stddev_samp(power).over(w.rowsBetween(-short_rows, 0)).alias("power_rolling_std_1h"),
         F.avg(K.WIND).over(w.rowsBetween(-long_rows, 0)).alias("wind_rolling_mean_24h"),
         F.lag(power, 1).over(w).alias("power_lag_1"),
+        *[c.alias(name) for name, c in more.items()],
     ).filter(~F.col("_copy"))
     ts = F.col(time_col)
     out = framed.select(
@@ -64,6 +68,7 @@ def series_features(
         utc_month(ts).alias("month"),
         "power_lag_1",
         (power - F.col("power_lag_1")).alias("power_delta"),
+        *more,
     )
     return out
 
