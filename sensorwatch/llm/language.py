@@ -92,7 +92,11 @@ class Languages:
 
     def score(self, words: list[str]) -> np.ndarray:
         """At most 0 for each language, 0 for the likeliest; all 1 if no language has the word's script."""
-        own = sum(np.add.reduceat(self.weights[runs], first) for runs, _, first in letter_runs(words)) / 4
+        own = np.zeros((len(words), len(self.names)), np.float32)
+        for runs, _, first in letter_runs(words):
+            long = np.flatnonzero(np.diff(first, append=len(runs)))  # a word of one letter holds no run of 4 bytes
+            own[long] += np.add.reduceat(self.weights[runs], first[long])
+        own /= 4
         written = self.written[[script(w) for w in words]]
         own = np.where(written, own, -1e9)
         own = np.maximum(own - own.max(axis=1, keepdims=True), -MOST)

@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from sensorwatch.llm.language import drop_unknown_language, label_languages, learn_languages, viterbi
+from sensorwatch.llm.language import _NAMES, FEATURES, Languages, drop_unknown_language, label_languages, learn_languages, viterbi
 
 
 def test_viterbi_equals_trying_all_paths():
@@ -46,3 +46,11 @@ def test_texts_in_unlearned_scripts_are_unknown_and_stay_where_nothing_is_learne
     assert {r.doc_id for r in drop_unknown_language(docs, learn_languages(labelled.limit(0))).collect()} == {1, 2}
     sure = {r.doc_id: (r.lang_pred, r.score) for r in label_languages(docs, languages, learned=True).collect()}
     assert sure == {1: ("aa", 0), 2: ("aa", 14 / 17), 3: ("und", 0), 4: ("und", 0)}
+
+
+def test_words_of_one_letter_score_the_same_wherever_they_stand():
+    rng = np.random.default_rng(2)
+    languages = Languages(["aa", "bb"], rng.integers(0, 9, (FEATURES, 2)), np.ones((len(_NAMES), 2)))
+    words = ["a", "lorat", "i", "é", "мир", "x"]
+    alone = np.concatenate([languages.score([w]) for w in words])
+    assert np.allclose(languages.score(words), alone) and np.allclose(languages.score(words[::-1]), alone[::-1])
