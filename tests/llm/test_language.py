@@ -54,3 +54,10 @@ def test_words_of_one_letter_score_the_same_wherever_they_stand():
     words = ["a", "lorat", "i", "é", "мир", "x"]
     alone = np.concatenate([languages.score([w]) for w in words])
     assert np.allclose(languages.score(words), alone) and np.allclose(languages.score(words[::-1]), alone[::-1])
+
+
+def test_texts_of_one_letter_get_a_language(spark):
+    labelled = spark.createDataFrame([(i, "a lorat y sunt", "aa") for i in range(9)], "doc_id bigint, text string, lang string")
+    docs = spark.createDataFrame([(1, "a"), (2, "Y y"), (3, "lorat a")], "doc_id bigint, text string")
+    got = {r.doc_id: (r.lang_pred, r.score) for r in label_languages(docs, learn_languages(labelled), learned=True).collect()}
+    assert got == {1: ("aa", 1), 2: ("aa", 1), 3: ("aa", 1)}
