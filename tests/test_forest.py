@@ -103,3 +103,26 @@ def test_each_tree_draws_its_full_sample_at_any_size(spark):
         vectors = spark.range(n).selectExpr("id AS reading_id", "array(CAST(id AS DOUBLE)) AS features")
         sizes = sample_for_trees(vectors, "reading_id", n, 20, 100, 42).groupBy("tree_id").agg({"reading_id": "count"}).collect()
         assert [r[1] for r in sizes] == [min(n, 100)] * 20
+
+
+def test_rows_walk_all_trees_the_same_way_in_any_batch(spark):
+    rng = np.random.default_rng(8)
+    nodes, psi = fit_forest(_vectors(spark, rng.normal(size=(60, 3)).round(1)), n_trees=7, seed=3)
+    pdf = nodes.toPandas()
+    cut = pdf.index[pdf["feature_index"].notna()][2]
+    pdf.loc[cut, "split"] = np.nan
+    forest = forest_from_nodes(pdf, psi)
+    by_id = {(r.tree_id, r.node_id): r for r in pdf.itertuples()}
+
+    def length(tree, row):
+        r = by_id[tree, 1]
+        while not pd.isna(r.feature_index):
+            r = by_id[tree, 2 * r.node_id + (not row[int(r.feature_index)] <= r.split)]
+        return r.depth + average_path_length(r.n_rows)
+
+    x = rng.normal(size=(50, 3)).round(1)
+    want = [np.mean([length(t, row) for t in range(7)]) for row in x]
+    whole = forest.mean_path_length(x)
+    np.testing.assert_allclose(whole, want, rtol=1e-12)
+    for chunk in (1, 3, 20):
+        np.testing.assert_array_equal(forest.mean_path_length(x, chunk), whole)
