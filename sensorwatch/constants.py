@@ -84,3 +84,5 @@ LSTM_LEARNING_RATE = 1e-3
 
 # Rows per block for the blocked series windows; bounds the rows one task holds.
 BLOCK_ROWS = 8192
+# Rows of one series that one task takes as a whole (19 years of ten-minute readings); longer series are cut into blocks of as many.
+SERIES_ROWS = 1_000_000

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorwatch import constants as K
 from sensorwatch.functions.timeparse import utc_day_of_week, utc_hour, utc_month
-from sensorwatch.operators.series import block_window, index_series, lookback_blocks
+from sensorwatch.operators.series import block_window, index_series, long_series, lookback_blocks, part_series
 
 
 def series_features(
@@ -26,34 +26,43 @@ def series_features(
     short_rows: int = K.SHORT_FRAME_ROWS,
     long_rows: int = K.LONG_FRAME_ROWS,
     rated_power: float = K.RATED_POWER_KW,
-    block_rows: int = K.BLOCK_ROWS,
+    block_rows: int = K.SERIES_ROWS,
     keep_position: bool = False,
     more_frames: Callable[[WindowSpec], Mapping[str, Column]] = lambda w: {},
+    long: list[Row] | None = None,
 ) -> DataFrame:
     """Add the ten feature columns to every series row, dropping nothing.
 
     ``series`` holds one row per reading with a non-null ``time_col`` and the three
-    measures. The frames are evaluated per (series, block) so no task holds more
-    than ``block_rows + long_rows`` rows of one series. ``more_frames`` names further
+    measures. Series of up to ``block_rows`` rows are shuffled once and evaluated whole. Longer ones
+    are evaluated per (series, block), so that no task holds more than ``block_rows + long_rows`` rows of one
+    series; a caller that knows their keys names them in ``long``. ``more_frames`` names further
     columns to compute over the ordered series; they too may look back ``long_rows`` rows.
     """
     keys = list(keys)
-    indexed = index_series(series, keys, time_col, list(tiebreak))
-    blocked = lookback_blocks(indexed, keys, "_idx", max(long_rows, short_rows, 1), block_rows)
-    w = block_window(keys)
     power = F.col(K.POWER)
-    more = more_frames(w)
-    framed = blocked.select(
-        *series.columns,
-        "_idx",
-        "_blk",
-        "_copy",
-        F.avg(power).over(w.rowsBetween(-short_rows, 0)).alias("power_rolling_mean_1h"),
-        F.stddev_samp(power).over(w.rowsBetween(-short_rows, 0)).alias("power_rolling_std_1h"),
-        F.avg(K.WIND).over(w.rowsBetween(-long_rows, 0)).alias("wind_rolling_mean_24h"),
-        F.lag(power, 1).over(w).alias("power_lag_1"),
-        *[c.alias(name) for name, c in more.items()],
-    ).filter(~F.col("_copy"))
+    more = {}
+
+    def frames(rows: DataFrame, w: WindowSpec, position: Column) -> DataFrame:
+        more.update(more_frames(w))
+        return rows.select(
+            *rows.columns,
+            position.alias("_idx"),
+            F.avg(power).over(w.rowsBetween(-short_rows, 0)).alias("power_rolling_mean_1h"),
+            F.stddev_samp(power).over(w.rowsBetween(-short_rows, 0)).alias("power_rolling_std_1h"),
+            F.avg(K.WIND).over(w.rowsBetween(-long_rows, 0)).alias("wind_rolling_mean_24h"),
+            F.lag(power, 1).over(w).alias("power_lag_1"),
+            *[c.alias(name) for name, c in more.items()],
+        )
+
+    short, rest = part_series(series, keys, long_series(series, keys, block_rows) if long is None else long)
+    whole = Window.partitionBy(*keys).orderBy(time_col, *tiebreak)
+    framed = frames(short, whole, F.row_number().over(whole) - 1)
+    if rest is not None:
+        indexed = index_series(rest, keys, time_col, list(tiebreak), position_col="_pos")
+        blocked = lookback_blocks(indexed, keys, "_pos", max(long_rows, short_rows, 1), block_rows)
+        cut = frames(blocked, block_window(keys, "_pos"), F.col("_pos")).filter(~F.col("_copy"))
+        framed = framed.unionByName(cut.drop("_pos", "_blk", "_copy"))
     ts = F.col(time_col)
     out = framed.select(
         *series.columns,

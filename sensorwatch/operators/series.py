@@ -1,8 +1,9 @@
 """Ordered series on a cluster: row positions, running totals and row-count frames.
 
-A plain ``Window.partitionBy(turbine).orderBy(time)`` puts a whole turbine's
-history in one task, so a turbine holding a large share of the rows becomes the
-bottleneck. These operators never do that:
+A plain ``Window.partitionBy(turbine).orderBy(time)`` shuffles rows once, but puts a
+whole turbine's history in one task, so a turbine holding a large share of the rows
+becomes the bottleneck. ``part_series`` tells series short enough for that from longer
+ones, for which the other operators never do it:
 
 * ``running_totals`` / ``index_series`` give every row its 0-based position (and
   any running sums) within its series by ranking rows inside small buckets
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.timeparse import utc_day_number
@@ -30,6 +31,20 @@ SPLIT_RANGE = 65_536
 _SENTINEL = -(2**63)
 
 
+def long_series(df: DataFrame, keys: Sequence[str], most: int) -> list[Row]:
+    """Keys of the series that hold more than ``most`` rows of ``df``."""
+    return df.groupBy(*keys).count().where(F.col("count") > most).select(*keys).na.drop().collect()
+
+
+def part_series(df: DataFrame, keys: Sequence[str], long: list[Row]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of all series but ``long``, and those of ``long`` (None if it is empty). Rows with a null key belong to no series."""
+    df = df.na.drop(subset=list(keys))
+    if not long:
+        return df, None
+    named = F.broadcast(df.sparkSession.createDataFrame(long, df.select(*keys).schema))
+    return tuple(df.join(named, list(keys), how).select(*df.columns) for how in ("left_anti", "left_semi"))
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],

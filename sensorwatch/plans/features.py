@@ -21,6 +21,7 @@ from sensorwatch.operators.labels import (
     sudden_drop_rule,
 )
 from sensorwatch.operators.quantiles import grouped_quantile
+from sensorwatch.operators.series import long_series
 from sensorwatch.session import new_output_path, write_table
 from sensorwatch.sources import readings as R
 from sensorwatch.sources.tables import read_table
@@ -43,7 +44,7 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
 
 def all_series_features(readings_df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Feature columns on every parseable reading of every turbine, nothing dropped."""
-    return series_features(R.series_rows(readings_df, extra))
+    return series_features(R.series_rows(readings_df, extra), long=long_series(readings_df, ["turbine_id"], K.SERIES_ROWS))
 
 
 def build_feature_table(readings_df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

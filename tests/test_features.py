@@ -132,3 +132,9 @@ def test_wind_mean_recovers_after_an_extreme_value(spark, extreme):
     wind[3] = extreme
     f = series_features(_series(spark, [1000] * 400, [1000] * 400, wind)).orderBy("reading_id").toPandas()
     np.testing.assert_allclose(f["wind_rolling_mean_24h"], [np.mean(wind[max(0, i - 144) : i + 1]) for i in range(400)])
+
+
+def test_series_that_fit_a_task_are_shuffled_once(spark):
+    s = _series(spark, power=[1.0] * 400, theoretical=[1.0] * 400, wind=[1.0] * 400)
+    plans = [series_features(s, block_rows=n)._jdf.queryExecution().executedPlan().toString() for n in (400, 150)]
+    assert plans[0].count("Exchange ") == 1 < plans[1].count("Exchange ")
