@@ -47,17 +47,16 @@ def normalize_header(header) -> Column:
 
 INT_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A number or NaN between white space.
+MEASURE_PATTERN = r"(?U)^\s*((?i:nan)|[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def parse_measure(text) -> Column:
-    """A numeric cell as double: NaN for NaN, NULL when empty or not a number."""
-    t = F.regexp_replace(_c(text), r"(?U)^\s+|\s+$", "")
-    return (
-        F.when(F.lower(t) == F.lit("nan"), F.lit(float("nan")))
-        .when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    """A numeric cell as double: NaN for NaN, NULL when empty or not a number.
+
+    One short expression, as the JVM does not compile methods that grow too long.
+    """
+    return F.regexp_extract(_c(text), MEASURE_PATTERN, 1).try_cast("double")
 
 
 def inferred_type(values: Column) -> Column:

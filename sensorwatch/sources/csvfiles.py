@@ -1,16 +1,13 @@
 """Readings in CSV files below a path, whatever their vendor's column order.
 
-The first line of each file is read first. Files that hold the required columns at the same places are then
-loaded together, so that Spark splits long files over many tasks and still matches columns by each
-file's own header. Failing files are reported with their reason and never loaded.
+The folder is listed and each file opened only once, as both take longer than the reading where files are many and small:
+all lines go to a table first, long files in pieces. Their headers then tell which files to load and where each
+file has its columns. Failing files are reported with their reason and never loaded.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,34 +21,46 @@ from sensorwatch.session import write_table
 TURBINE_FOLDER = r"(?:^|/)(?:turbine_id=)?([0-9]+)/[^/]*$"
 
 
-def file_headers(spark: SparkSession, path: str, required: Sequence[str] = K.REQUIRED_EXPORT_COLUMNS) -> DataFrame:
-    """Every file at or below ``path``: path (as a URL), status ('ok' or 'rejected'), missing_columns, colliding_columns and ``places`` of the required ones.
+def write_lines(spark: SparkSession, path: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the lines of every file at or below ``path`` to the table ``out``; return the files and that table.
 
-    An empty file misses every column. Files whose names start with a dot or an underscore are not read.
+    ``file`` is a file's URL, ``line`` rises within each piece of a file, and ``at_start`` marks the piece that a file
+    starts with. Files whose names start with a dot or an underscore are not read.
     """
     text = spark.read.option("recursiveFileLookup", True).text(path)
     files = spark.createDataFrame([(f.replace(":///", ":/"),) for f in text.inputFiles()], "file string")  # Spark's scans leave out empty files
-    lines = text.where("_metadata.file_block_start = 0").select("value", F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/")).alias("file"), F.monotonically_increasing_id().alias("line"))
-    first = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    lines = text.select(F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/")).alias("file"), F.monotonically_increasing_id().alias("line"),
+                        (F.col("_metadata.file_block_start") == 0).alias("at_start"), "value")
+    return files, write_table(lines, out)
+
+
+def file_headers(files: DataFrame, lines: DataFrame, required: Sequence[str] = K.REQUIRED_EXPORT_COLUMNS) -> DataFrame:
+    """Every file: path (as a URL), status ('ok' or 'rejected'), missing_columns, colliding_columns, ``places`` of the required ones and its first ``line``.
+
+    An empty file misses every column.
+    """
+    first = lines.where("at_start").groupBy("file").agg(F.min_by("value", "line").alias("header"), F.min("line").alias("line"))
     names = F.transform(csv_fields(F.coalesce("header", F.lit(""))), normalize_header)
-    found = files.join(first, "file", "left").select(F.col("file").alias("path"), names.alias("names"))
+    found = files.join(first, "file", "left").select(F.col("file").alias("path"), "line", names.alias("names"))
     places = F.array(*(F.array_position("names", F.lit(c)).cast("int") - 1 for c in required))
     missing = F.array_sort(F.filter(F.array(*map(F.lit, required)), lambda c: ~F.array_contains("names", c)))
     colliding = F.array_sort(F.array_distinct(F.filter("names", lambda n: F.size(F.filter("names", lambda m: m == n)) > 1)))
-    checked = found.select("path", missing.alias("missing_columns"), colliding.alias("colliding_columns"), places.alias("places"))
+    checked = found.select("path", missing.alias("missing_columns"), colliding.alias("colliding_columns"), places.alias("places"), "line")
     good = (F.size("missing_columns") == 0) & (F.size("colliding_columns") == 0)
     return checked.withColumn("status", F.when(good, "ok").otherwise("rejected"))
 
 
-def read_layout(spark: SparkSession, paths: list[str], places: Sequence[int]) -> DataFrame:
-    """Data lines of files that hold date_time and the three measures at the same ``places``."""
-    schema = ", ".join(f"c{i} string" for i in range(max(places) + 1))
-    names = [re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(p)) for p in paths]  # else Spark takes them for patterns
-    lines = spark.read.schema(schema).option("header", True).option("enforceSchema", True).option("escape", '"').csv(names)
-    time, *measures = (F.nullif(F.col(f"c{i}"), F.lit("")) for i in places)
-    turbine = F.regexp_extract("_metadata.file_path", TURBINE_FOLDER, 1)
-    return lines.select(
-        turbine.try_cast("long").alias("turbine_id"), time.alias("date_time"), parse_logger_time(time).alias("timestamp"),
+def read_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Data lines of the files in ``headers``, which hold date_time and the three measures at their ``places``."""
+    width = (headers.agg(F.max(F.array_max("places"))).first()[0] or 0) + 1
+    # One short row for each file, of which Spark's listing already holds more.
+    known = F.broadcast(headers.select(F.col("path").alias("file"), F.col("line").alias("header_line"), "places"))
+    data = lines.join(known, "file").where((F.col("line") != F.col("header_line")) & F.col("value").rlike(r"[^\x00-\x20]"))
+    cells = F.from_csv("value", ", ".join(f"c{i} string" for i in range(width)), {"escape": '"'})
+    data = data.select("file", "places", cells.alias("cells")).select("file", "places", F.array(*(f"cells.c{i}" for i in range(width))).alias("cells"))
+    time, *measures = (F.get("cells", F.get("places", F.lit(i))) for i in range(4))
+    return data.select(
+        F.regexp_extract("file", TURBINE_FOLDER, 1).try_cast("long").alias("turbine_id"), F.nullif(time, F.lit("")).alias("date_time"), parse_logger_time(time).alias("timestamp"),
         *(parse_measure(m).alias(name) for m, name in zip(measures, (K.WIND, K.POWER, K.THEORETICAL))))
 
 
@@ -62,8 +71,7 @@ def load_csv_path(spark: SparkSession, path: str, out: str) -> DataFrame:
     timestamp, and the three measures, which are null when empty or not a number. Equal lines each give a row; blank
     lines give none. Files that miss a required column, or whose headers collide once normalised, go to ``out/quarantine``.
     """
-    headers = write_table(file_headers(spark, path), f"{out}/headers")
-    write_table(headers.where("status = 'rejected'").drop("places"), f"{out}/quarantine")
-    layouts = headers.where("status = 'ok'").groupBy("places").agg(F.collect_list("path").alias("paths")).collect()
-    empty = spark.createDataFrame([], f"turbine_id bigint, date_time string, timestamp timestamp, {K.WIND} double, {K.POWER} double, {K.THEORETICAL} double")
-    return write_table(reduce(DataFrame.union, (read_layout(spark, x.paths, x.places) for x in layouts), empty), f"{out}/rows")
+    files, lines = write_lines(spark, path, f"{out}/lines")
+    headers = write_table(file_headers(files, lines), f"{out}/headers")
+    write_table(headers.where("status = 'rejected'").drop("places", "line"), f"{out}/quarantine")
+    return write_table(read_rows(lines, headers.where("status = 'ok'")), f"{out}/rows")

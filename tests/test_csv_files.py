@@ -2,7 +2,7 @@
 
 import os
 
-from sensorwatch.sources.csvfiles import load_csv_path
+from sensorwatch.sources.csvfiles import file_headers, load_csv_path, read_rows, write_lines
 
 HEAD = "Date/Time,Wind Speed m/s,LV ActivePower kW,Theoretical Power Curve kWh"
 
@@ -51,3 +51,14 @@ def test_a_long_file_is_read_in_pieces(spark, scratch):
 def test_nothing_but_bad_files(spark, scratch):
     write(scratch, "in/1/a.csv", "")
     assert load_csv_path(spark, f"{scratch}/in", f"{scratch}/out").count() == 0
+
+
+def test_each_file_is_opened_once(spark, scratch):
+    write(scratch, "in/1/a.csv", f"{HEAD}\n\n01 03 2024 00:10, 5.5 ,100,\n{HEAD}\n")
+    write(scratch, "in/2/b.csv", f"{HEAD}\n01 03 2024 00:20,1,2,3\n")
+    files, lines = write_lines(spark, f"{scratch}/in", f"{scratch}/lines")
+    for name in ("1/a.csv", "2/b.csv"):
+        os.remove(f"{scratch}/in/{name}")
+    rows = read_rows(lines, file_headers(files, lines).where("status = 'ok'"))
+    found = sorted((r.turbine_id, r.date_time, *r[3:]) for r in rows.collect())
+    assert found == [(1, "01 03 2024 00:10", 5.5, 100.0, None), (1, "Date/Time", None, None, None), (2, "01 03 2024 00:20", 1.0, 2.0, 3.0)]
