@@ -206,7 +206,7 @@ def backtest(labeled: DataFrame, split_time: str = SPLIT_TIME) -> DataFrame:
             if counts[split][0]:
                 judged = Evaluation(scored.select("reading_id", "turbine_id", "timestamp", F.col("anomaly").alias("label"), "score"), threshold=threshold)
                 if split == "train":
-                    judged.threshold = threshold = judged.ranking.first()["best_threshold"]
+                    judged.threshold = threshold = judged.best_threshold
                 r = judged.report().first()
                 rows.append((split, *counts[split], threshold, r.pr_auc, r.roc_auc, r.point_adjusted_f1, r.avg_detection_latency_steps))
     elif counts["test"][0]:

@@ -3,7 +3,7 @@ import math
 import pandas as pd
 import pytest
 
-from sensorwatch.operators.evaluation import Evaluation
+from sensorwatch.operators.evaluation import Evaluation, score_curve
 
 # Made-up labels and scores with ties, a closed segment, a one-row segment and a trailing run.
 LABELS = [0, 1, 1, 1, 0, 0, 1, 0, 0, 0, 1, 1]
@@ -70,3 +70,18 @@ def test_empty_input_gives_a_null_report(spark):
     r = Evaluation(empty).report().collect()
     assert len(r) == 1 and r[0]["pr_auc"] is None and r[0]["best_threshold"] is None
     assert r[0]["point_adjusted_f1"] == 0.0 and math.isinf(r[0]["avg_detection_latency_steps"])
+
+
+def test_a_curve_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = _rows(spark)
+    for per_bucket in (3, 1000):
+        before = read.value
+        curve = score_curve(rows.mapInPandas(counted, rows.schema), rows_per_bucket=per_bucket)
+        assert curve.count() == len(set(SCORES)) and read.value - before == len(SCORES)
