@@ -8,7 +8,7 @@ otherwise it splits a feature that varies among its rows at a uniform point betw
 that feature's minimum and maximum, rows ``<= split`` going to child ``2k``.
 
 Scoring: the node table of a forest is small (trees x 2^(cap+1) nodes) and is broadcast
-once; a pandas UDF walks all trees for a batch of rows with NumPy. Path length is
+once; a pandas UDF finds the leaves of a batch of rows in all trees with NumPy. Path length is
 ``depth + c(leaf rows)``; the score is ``2^(-mean path / c(sample size))``.
 """
 
@@ -28,6 +28,8 @@ from sensorwatch import constants as K
 from sensorwatch.session import reliable_checkpoint
 
 MAX_FOREST_NODES = 5_000_000
+#: Rows from which comparing all of them with each split takes less time than walking the trees, and the deepest trees that it is done for.
+COMPARED_ROWS, COMPARED_DEPTH = 4096, 8
 
 
 def average_path_length(m):
@@ -77,36 +79,101 @@ class Forest:
             self._levels_cache = levels, length[:, 2**self.max_depth:].ravel()
         return self._levels_cache
 
-    def mean_path_length(self, z: np.ndarray, chunk: int = 8192) -> np.ndarray:
-        """Mean path length over all trees for each row of the standardised matrix ``z``.
+    def _comparisons(self):
+        """Sorted splits of each feature; and each tree's splits by feature, the steps that find a leaf from them, and the leaves' path lengths.
 
-        Many rows walk one tree at a time, whose nodes then stay in the core's cache; few rows walk several trees at once.
+        Leaves are numbered from right to left, so every leaf on the left of a split has a higher number than those on its right.
+        The leaf under a node is then the higher of the right side's leaf and, for rows that go left, the left side's. A step
+        names its split, where the left leaf (None if it is the one next to the right leaf) and the right leaf are found, and where
+        the result goes: places up to ``max_depth`` are for results, later ones hold the leaf numbers.
         """
+        if getattr(self, "_comparisons_cache", None) is None:
+            inner, split = self.feature[:, :2**self.max_depth], self.split[:, :2**self.max_depth]
+            splits = [np.unique(split[(inner == f) & ~np.isnan(split)]) for f in range(inner.max(initial=-1) + 1)]
+            rank_type = np.min_scalar_type(max(map(len, splits), default=0))
+            length = self.depth + average_path_length(self.n_rows)
+            trees = []
+            for t in range(self.n_trees):
+                steps, lengths = [], []
+
+                def leaf_under(k: int, free: int) -> int:
+                    if k >= 2**self.max_depth or self.feature[t, k] < 0:
+                        lengths.append(length[t, k])
+                        return self.max_depth + len(lengths)
+                    right = leaf_under(2 * k + 1, free)
+                    if np.isnan(self.split[t, k]):
+                        return right
+                    left = leaf_under(2 * k, free + (right == free))
+                    steps.append((k, None if left - 1 == right > self.max_depth else left, right, free))
+                    return free
+
+                found = leaf_under(1, 0)
+                nodes = sorted((int(self.feature[t, k]), k) for k, *_ in steps)
+                at = {k: i for i, (_, k) in enumerate(nodes)}
+                ranks = [(f, np.searchsorted(s, [self.split[t, k] for g, k in nodes if g == f]).astype(rank_type)[:, None]) for f, s in enumerate(splits)]
+                trees.append((ranks, [(at[k], *places) for k, *places in steps], found, np.array(lengths)))
+            self._comparisons_cache = splits, rank_type, trees
+        return self._comparisons_cache
+
+    def _compared_lengths(self, z: np.ndarray, out: np.ndarray) -> None:
+        """Path lengths of the rows of ``z`` in each tree (trees, rows), from comparisons of all rows with each split."""
+        splits, rank_type, trees = self._comparisons()
+        ranks = [np.searchsorted(s, z[:, f]).astype(rank_type) for f, s in enumerate(splits)]
+        leaves = max(len(lengths) for *_, lengths in trees)
+        places = np.empty((self.max_depth + 1 + leaves, len(z)), np.uint8)
+        places[self.max_depth + 1:] = np.arange(leaves)[:, None]
+        places, chosen = list(places), np.empty_like(places[0])
+        below = np.empty((max(len(steps) for _, steps, *_ in trees), len(z)), bool)
+        goes_left = list(below.view(np.uint8))
+        for (limits, steps, found, lengths), row in zip(trees, out):
+            n = 0
+            for f, limit in limits:
+                np.less_equal(ranks[f], limit, out=below[n:n + len(limit)])
+                n += len(limit)
+            for i, left, right, to in steps:
+                if left is None:
+                    np.add(goes_left[i], places[right], out=places[to])
+                else:
+                    np.multiply(goes_left[i], places[left], out=chosen)
+                    np.maximum(chosen, places[right], out=places[to])
+            np.take(lengths, places[found], out=row, mode="clip")
+
+    def _walked_lengths(self, z: np.ndarray, out: np.ndarray, steps: int) -> None:
+        """Path lengths of the rows of ``z`` in each tree (trees, rows), walking about ``steps`` rows of several trees at once."""
         levels, length = self._levels()
+        n, values = len(z), np.ascontiguousarray(z.T).ravel()
+        together = min(self.n_trees, -(-steps // n))
+        for t in range(0, self.n_trees, together):
+            m = min(together, self.n_trees - t)
+            at = np.repeat(np.arange(t, t + m), n).reshape(m, n)
+            place, value, split, left = np.empty_like(at), np.empty(at.shape), np.empty(at.shape), np.empty(at.shape, bool)
+            for features, splits in levels:
+                # Every index is in range; "clip" only spares numpy a copy.
+                np.take(features, at, out=place, mode="clip")
+                place *= n
+                place += np.arange(n)
+                np.take(values, place, out=value, mode="clip")
+                np.take(splits, at, out=split, mode="clip")
+                np.less_equal(value, split, out=left)
+                at += at
+                at += np.logical_not(left, out=left)
+            np.take(length, at, out=out[t:t + m], mode="clip")
+
+    def mean_path_length(self, z: np.ndarray, chunk: int = 10_000) -> np.ndarray:
+        """Mean path length over all trees for each row of the standardised matrix ``z``.
+
+        Many rows are compared with one split after the other, as long as trees have few; few rows walk the trees.
+        """
         out = np.empty(z.shape[0], dtype=np.float64)
-        most = min(chunk, len(z))
-        found, rows = np.empty(self.n_trees * most), np.arange(most)
+        found = np.empty(self.n_trees * min(chunk, len(z)))
         for lo in range(0, len(z), chunk):
-            zz = np.ascontiguousarray(z[lo:lo + chunk].T, dtype=np.float64)
-            n, values = zz.shape[1], zz.ravel()
-            lengths, row = found[:self.n_trees * n].reshape(-1, n), rows[:n]
-            together = min(self.n_trees, -(-chunk // n))
-            for t in range(0, self.n_trees, together):
-                m = min(together, self.n_trees - t)
-                at = np.repeat(np.arange(t, t + m), n).reshape(m, n)
-                place, value, split, left = np.empty_like(at), np.empty(at.shape), np.empty(at.shape), np.empty(at.shape, bool)
-                for features, splits in levels:
-                    # Every index is in range; "clip" only spares numpy a copy.
-                    np.take(features, at, out=place, mode="clip")
-                    place *= n
-                    place += row
-                    np.take(values, place, out=value, mode="clip")
-                    np.take(splits, at, out=split, mode="clip")
-                    np.less_equal(value, split, out=left)
-                    at += at
-                    at += np.logical_not(left, out=left)
-                np.take(length, at, out=lengths[t:t + m], mode="clip")
-            out[lo:lo + n] = np.ascontiguousarray(lengths.T).mean(axis=1)
+            zz = np.asarray(z[lo:lo + chunk], dtype=np.float64)
+            lengths = found[:self.n_trees * len(zz)].reshape(-1, len(zz))
+            if len(zz) >= COMPARED_ROWS and self.max_depth <= COMPARED_DEPTH:
+                self._compared_lengths(zz, lengths)
+            else:
+                self._walked_lengths(zz, lengths, chunk)
+            out[lo:lo + len(zz)] = np.ascontiguousarray(lengths.T).mean(axis=1)
         return out
 
     def score(self, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -126,3 +126,19 @@ def test_rows_walk_all_trees_the_same_way_in_any_batch(spark):
     np.testing.assert_allclose(whole, want, rtol=1e-12)
     for chunk in (1, 3, 20):
         np.testing.assert_array_equal(forest.mean_path_length(x, chunk), whole)
+
+
+def test_many_rows_find_the_same_leaves_as_few(spark):
+    rng = np.random.default_rng(9)
+    nodes, psi = fit_forest(_vectors(spark, rng.normal(size=(900, 4)).round(2)), n_trees=9, seed=4)
+    pdf = nodes.toPandas()
+    pdf.loc[pdf.index[pdf["feature_index"].notna()][[0, 5, 40]], "split"] = np.nan
+    pdf.loc[len(pdf)] = [9, 1, 0, None, None, psi]  # a tree that is one leaf
+    forest = forest_from_nodes(pdf, psi)
+    x = rng.normal(size=(5000, 4)).round(2)
+    x[:3] = [[np.inf, -np.inf, 0, 0], [-np.inf] * 4, [np.nan, 1, np.nan, 0]]
+    few, many = np.empty((10, len(x))), np.empty((10, len(x)))
+    forest._walked_lengths(x, few, 500)
+    forest._compared_lengths(x, many)
+    np.testing.assert_array_equal(many, few)
+    np.testing.assert_array_equal(forest.mean_path_length(x), np.concatenate([forest.mean_path_length(part) for part in np.array_split(x, 7)]))
